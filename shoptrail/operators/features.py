@@ -20,7 +20,7 @@ from shoptrail.functions.calendar import (add_months, epoch_seconds, instant, lo
                                           parse_month)
 from shoptrail.functions.products import spend_band, spend_band_name
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.windows import line_diffs, running_sums
+from shoptrail.operators.windows import BLOCK_ROWS, file_order_features
 
 
 @dataclass(frozen=True)
@@ -97,42 +97,90 @@ def tag_periods(lines: DataFrame, ref_month: str, periods: dict[str, tuple[dt.da
     return joined.drop("_ps", "_pe")
 
 
-def enrich_lines(tagged: DataFrame) -> DataFrame:
+# Largest group (lines of one customer in one period) aggregated with ``percentile``
+# directly; above it the bucketed ``exact_quantiles`` keeps each task's share bounded.
+DIRECT_PERCENTILE_ROWS = 1 << 21
+
+
+def probe_sizes(tagged: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[bool, bool]:
+    """(split, direct): whether file-order windows need block carries, and whether every
+    (period, customer) group is small enough for a direct percentile aggregate.
+
+    One aggregate job over a narrow projection of the tagged lines."""
+    per_group = tagged.groupBy("period", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("row_seq").alias("_lo"), F.max("row_seq").alias("_hi"))
+    row = per_group.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    if row.n is None:
+        return False, True
+    return row.lo // block_rows != row.hi // block_rows, row.n <= DIRECT_PERCENTILE_ROWS
+
+
+def enrich_lines(tagged: DataFrame, split: bool | None = None) -> DataFrame:
     """Running sums and previous-line differences within each period, in file order."""
-    return line_diffs(running_sums(tagged, parts=["period"]), parts=["period"])
+    return file_order_features(tagged, parts=["period"], split=split)
+
 
+def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
+    """One row per (period, customer) with the 160 statistics as columns (unprefixed).
 
-def block_statistics(enriched: DataFrame) -> DataFrame:
-    """One row per (period, customer) with the 160 statistics as columns (unprefixed)."""
+    ``direct`` computes medians and quartiles inside the same aggregate with
+    ``percentile`` (exact, buffer grows with a group's distinct values); otherwise they
+    come from the bucketed ``exact_quantiles`` so no group is gathered in one task."""
     cust = enriched.filter(F.col("customer_id").isNotNull()).withColumn(
         "_ts", epoch_seconds("order_date"))
     keys = ["period", "customer_id"]
+    value_cols = BASE_COLUMNS + CUM_COLUMNS + DIFF_COLUMNS
     aggs = []
     for c in BASE_COLUMNS + CUM_COLUMNS:
         aggs += _moment_stats(c, FULL_STATS)
     for c in DIFF_COLUMNS:
         aggs += _moment_stats(c, DIFF_STATS)
-    aggs += [F.count_distinct("order_id").cast("double").alias("order_id_nunique"),
-             F.count_distinct("product_id").cast("double").alias("product_id_nunique"),
-             F.min_by("_ts", "row_seq").cast("double").alias("order_ts_first"),
+    aggs += [F.min_by("_ts", "row_seq").cast("double").alias("order_ts_first"),
              F.max_by("_ts", "row_seq").cast("double").alias("order_ts_last")]
+    # Distinct counts in their own aggregate: mixed with the wide one they would make
+    # Spark expand every row once per distinct column.
+    nunique = cust.groupBy(*keys).agg(
+        F.count_distinct("order_id").cast("double").alias("order_id_nunique"),
+        F.count_distinct("product_id").cast("double").alias("product_id_nunique"))
+    if direct:
+        for c in value_cols:
+            if c in DIFF_COLUMNS:
+                aggs.append(F.percentile(F.col(c).cast("double"), 0.5).alias(f"{c}_median"))
+            else:
+                aggs.append(F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"_q_{c}"))
+        moments = cust.groupBy(*keys).agg(*aggs)
+        extra = []
+        for c in value_cols:
+            if c not in DIFF_COLUMNS:
+                extra += [F.col(f"_q_{c}")[1].alias(f"{c}_median"),
+                          (F.col(f"_q_{c}")[2] - F.col(f"_q_{c}")[0]).alias(f"{c}_iqr")]
+        joined = moments.select("*", *extra).join(nunique, on=keys)
+        return joined.select(*keys, *[F.col(n) for n in feature_names()])
     moments = cust.groupBy(*keys).agg(*aggs)
-
-    value_cols = BASE_COLUMNS + CUM_COLUMNS + DIFF_COLUMNS
     long = cust.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("v")) for c in value_cols
     ])).alias("_kv")).select(*keys, "_kv.col", "_kv.v")
-    quart = exact_quantiles(long, [*keys, "col"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    quart = exact_quantiles(long, [*keys, "col"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
+                            direct=False)
     qaggs = []
     for c in value_cols:
         qaggs.append(F.max(F.when(F.col("col") == c, F.col("q50"))).alias(f"{c}_median"))
         if c not in DIFF_COLUMNS:
             qaggs.append(F.max(F.when(F.col("col") == c, F.col("q75") - F.col("q25"))).alias(f"{c}_iqr"))
     quart_wide = quart.groupBy(*keys).agg(*qaggs)
-    joined = moments.join(quart_wide, on=keys, how="left")
+    joined = moments.join(quart_wide, on=keys, how="left").join(nunique, on=keys)
     return joined.select(*keys, *[F.col(n) for n in feature_names()])
 
 
+def statistics_of(tagged: DataFrame, split: bool | None = None, direct: bool | None = None) -> DataFrame:
+    """Period statistics of period-tagged lines, choosing the plan from their sizes."""
+    if split is None or direct is None:
+        probed_split, probed_direct = probe_sizes(tagged)
+        split = probed_split if split is None else split
+        direct = probed_direct if direct is None else direct
+    return block_statistics(enrich_lines(tagged, split), direct)
+
+
 def period_bounds(ref_month: str, periods: list[Period]) -> dict[str, tuple[dt.datetime, dt.datetime]]:
     return {p.label: lookback_bounds(ref_month, p.unit, p.far, p.near) for p in periods}
 
@@ -140,16 +188,13 @@ def period_bounds(ref_month: str, periods: list[Period]) -> dict[str, tuple[dt.d
 def period_blocks(lines: DataFrame, ref_month: str, periods: list[Period]) -> DataFrame:
     """Statistics of several look-back periods of one reference month: one row per
     (period label, customer) with 160 columns."""
-    return block_statistics(enrich_lines(tag_periods(lines, ref_month, period_bounds(ref_month, periods))))
+    return statistics_of(tag_periods(lines, ref_month, period_bounds(ref_month, periods)))
 
 
 def fixed_block(lines: DataFrame, start: dt.date, end: dt.date, label: str) -> DataFrame:
     bounds = {label: (dt.datetime(start.year, start.month, start.day),
                       dt.datetime(end.year, end.month, end.day))}
-    if bounds[label][0] >= bounds[label][1]:
-        return block_statistics(enrich_lines(
-            tag_periods(lines, "1970-01", {label: (bounds[label][0], bounds[label][0])})))
-    return block_statistics(enrich_lines(tag_periods(lines, "1970-01", bounds)))
+    return statistics_of(tag_periods(lines, "1970-01", bounds))
 
 
 def to_long(blocks: DataFrame) -> DataFrame:

@@ -3,9 +3,14 @@
 A plain ``Window.partitionBy(key).orderBy(row_seq)`` sends every row of a key to one
 task, so a wholesale customer or a best-selling product holding a third of the log
 becomes a single straggler.  These operators split each key's rows into blocks of
-file order (``row_seq // block_rows``), compute the window inside each block, and
-carry the running state across blocks through a small per-(key, block) table.
-The result equals the unsplit window exactly.
+file order (``row_seq // block_rows``) and compute the window inside each block.  The
+running state a block inherits from earlier blocks of the same key (the sum of their
+totals, or the last row of the previous block) comes from a small per-(key, block)
+table aggregated straight from the input and joined back on (key, block).  The
+result equals the unsplit window exactly.
+
+When the whole input spans a single block (``block_rows`` at least the row_seq span)
+there is nothing to carry, so the carry tables and their joins are left out.
 """
 
 from __future__ import annotations
@@ -18,94 +23,108 @@ from shoptrail.functions.calendar import epoch_seconds
 # Rows of file order per block.  A key is split only when it spans several blocks.
 BLOCK_ROWS = 1 << 22
 
+RUNNING_SUM_KEYS = {"cust": "customer_id", "prod": "product_id", "order": "order_id"}
+RUNNING_SUM_VALUES = ["total", "quantity", "price"]
+DIFF_VALUES = ["_ts", "quantity", "price", "total"]
+
+
+def single_block(lines: DataFrame, order: str = "row_seq", block_rows: int = BLOCK_ROWS) -> bool:
+    """True when every row falls in the same file-order block (one cheap aggregate)."""
+    row = lines.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if row.lo is None:
+        return True
+    return row.lo // block_rows == row.hi // block_rows
 
-def _block(order: str, block_rows: int) -> Column:
+
+def _blk(order: str, block_rows: int) -> Column:
     return F.floor(F.col(order) / F.lit(block_rows)).cast("long")
 
 
-def prefix_sums(df: DataFrame, parts: list[str], order: str, cols: dict[str, str],
-                block_rows: int = BLOCK_ROWS, null_key: str | None = None) -> DataFrame:
-    """Add running sums ``{out: sum(src) over rows of the same parts with order <= this}``.
+def _sum_offsets(base: DataFrame, parts: list[str], cols: dict[str, str]) -> DataFrame:
+    """Per (parts, block): the sums of all earlier blocks of the same parts."""
+    totals = base.groupBy(*parts, "_blk").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in cols.items()])
+    before = Window.partitionBy(*parts).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*parts, "_blk", *[F.sum(f"_t_{out}").over(before).alias(f"_o_{out}") for out in cols])
 
-    ``cols`` maps output name to source column.  Rows whose ``null_key`` is NULL get
-    NULL sums (they still appear in the output).
-    """
-    blk = "_blk"
-    data = df.withColumn(blk, _block(order, block_rows))
-    inner = (Window.partitionBy(*parts, blk).orderBy(order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = data.select("*", *[F.sum(src).over(inner).alias(f"_l_{out}") for out, src in cols.items()])
-    totals = data.groupBy(*parts, blk).agg(*[F.sum(src).alias(f"_t_{out}") for out, src in cols.items()])
-    before = (Window.partitionBy(*parts).orderBy(blk)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*parts, blk, *[F.sum(f"_t_{out}").over(before).alias(f"_o_{out}")
-                                           for out in cols])
-    joined = local.join(offsets, on=[*parts, blk], how="left")
-    outs = []
-    for out in cols:
-        val = F.when(F.col(f"_l_{out}").isNull() & F.col(f"_o_{out}").isNull(), F.lit(None)) \
-            .otherwise(F.coalesce(F.col(f"_l_{out}"), F.lit(0)) + F.coalesce(F.col(f"_o_{out}"), F.lit(0)))
-        if null_key is not None:
-            val = F.when(F.col(null_key).isNull(), F.lit(None)).otherwise(val)
-        outs.append(val.cast(df.schema[cols[out]].dataType).alias(out))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *outs)
-
-
-def previous_values(df: DataFrame, parts: list[str], order: str, cols: list[str],
-                    block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``_prev_{c}``: the value of ``c`` on the previous row (by ``order``) of the
-    same parts, NULL on a group's first row, computed block-wise like ``prefix_sums``."""
-    blk = "_blk"
-    data = df.withColumn(blk, _block(order, block_rows))
-    inner = Window.partitionBy(*parts, blk).orderBy(order)
-    local = data.select("*", F.lag(order).over(inner).alias("_prev_order"),
-                        *[F.lag(c).over(inner).alias(f"_lp_{c}") for c in cols])
-    last = (data.groupBy(*parts, blk)
-            .agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last")))
-    prev_last = last.select(*parts, blk, F.lag("_last").over(Window.partitionBy(*parts).orderBy(blk))
-                            .alias("_carry"))
-    joined = local.join(prev_last, on=[*parts, blk], how="left")
-    first_in_block = F.col("_prev_order").isNull()
-    outs = [F.when(first_in_block, F.col(f"_carry.{c}")).otherwise(F.col(f"_lp_{c}")).alias(f"_prev_{c}")
-            for c in cols]
-    return joined.select(*df.columns, *outs)
 
+def _carry_last(base: DataFrame, parts: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Per (parts, block): the last row (by ``order``) of the previous non-empty block."""
+    last = base.groupBy(*parts, "_blk").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
+    return last.select(*parts, "_blk",
+                       F.lag("_last").over(Window.partitionBy(*parts).orderBy("_blk")).alias("_carry"))
 
-RUNNING_SUM_KEYS = {"cust": "customer_id", "prod": "product_id", "order": "order_id"}
-RUNNING_SUM_VALUES = ["total", "quantity", "price"]
+
+def file_order_features(lines: DataFrame, parts: list[str] | None = None, order: str = "row_seq",
+                        block_rows: int = BLOCK_ROWS, split: bool | None = None,
+                        sums: bool = True, diffs: bool = True) -> DataFrame:
+    """Add the nine running sums ``cum_{total,quantity,price}_by_{cust,prod,order}`` and
+    the four previous-line differences ``ts_diff, quantity_diff, price_diff, total_diff``.
+
+    ``parts`` are extra grouping columns (a period id) so everything restarts per period.
+    Lines without a customer get NULL customer sums and differences but count in the
+    product and order sums.  ``split`` forces (True) or skips (False) the block carry;
+    by default it is decided from the row_seq span.
+    """
+    parts = parts or []
+    if split is None:
+        split = not single_block(lines, order, block_rows)
+    base = lines.withColumn("_blk", _blk(order, block_rows) if split else F.lit(0).cast("long"))
+    if diffs:
+        base = base.withColumn("_ts", epoch_seconds("order_date"))
+    out = base
+    keys = list(RUNNING_SUM_KEYS.items()) if sums else [("cust", "customer_id")]
+    for tag, key in keys:
+        w = Window.partitionBy(*parts, key, "_blk").orderBy(order)
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        new = []
+        if sums:
+            new += [F.sum(v).over(frame).alias(f"_l_cum_{v}_by_{tag}") for v in RUNNING_SUM_VALUES]
+        if diffs and key == "customer_id":
+            new += [F.lag(order).over(w).alias("_prev_order")]
+            new += [F.lag(v).over(w).alias(f"_lp_{v}") for v in DIFF_VALUES]
+        out = out.select("*", *new)
+    if split:
+        if sums:
+            for tag, key in RUNNING_SUM_KEYS.items():
+                cols = {f"cum_{v}_by_{tag}": v for v in RUNNING_SUM_VALUES}
+                out = out.join(_sum_offsets(base, [*parts, key], cols), on=[*parts, key, "_blk"], how="left")
+        if diffs:
+            out = out.join(_carry_last(base, [*parts, "customer_id"], order, DIFF_VALUES),
+                           on=[*parts, "customer_id", "_blk"], how="left")
+    result = [F.col(c) for c in lines.columns]
+    if sums:
+        for tag, key in RUNNING_SUM_KEYS.items():
+            for v in RUNNING_SUM_VALUES:
+                name = f"cum_{v}_by_{tag}"
+                val = F.col(f"_l_{name}")
+                if split:
+                    val = F.when(val.isNull() & F.col(f"_o_{name}").isNull(), F.lit(None)).otherwise(
+                        F.coalesce(val, F.lit(0)) + F.coalesce(F.col(f"_o_{name}"), F.lit(0)))
+                if key == "customer_id":
+                    val = F.when(F.col(key).isNull(), F.lit(None)).otherwise(val)
+                result.append(val.cast(lines.schema[v].dataType).alias(name))
+    if diffs:
+        nocust = F.col("customer_id").isNull()
+        first = F.col("_prev_order").isNull()
+        for v, name in zip(DIFF_VALUES, ["ts_diff", "quantity_diff", "price_diff", "total_diff"]):
+            prev = F.col(f"_lp_{v}")
+            if split:
+                prev = F.when(first, F.col(f"_carry.{v}")).otherwise(prev)
+            cur = F.col(v)
+            kind = "long" if v in ("_ts", "quantity") else "double"
+            result.append(F.when(nocust, F.lit(None)).otherwise(cur - prev).cast(kind).alias(name))
+    return out.select(*result)
 
 
 def running_sums(lines: DataFrame, parts: list[str] | None = None, order: str = "row_seq",
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS, split: bool | None = None) -> DataFrame:
     """Nine running totals in file order: total, quantity and price by customer, by
-    product and by order.  ``parts`` adds grouping columns (e.g. a period id) so sums
-    restart in every period.  Lines without a customer get NULL customer sums but count
-    in product and order sums."""
-    parts = parts or []
-    out = lines
-    for tag, key in RUNNING_SUM_KEYS.items():
-        cols = {f"cum_{v}_by_{tag}": v for v in RUNNING_SUM_VALUES}
-        out = prefix_sums(out, [*parts, key], order, cols, block_rows,
-                          null_key=key if key == "customer_id" else None)
-    return out
+    product and by order."""
+    return file_order_features(lines, parts, order, block_rows, split, sums=True, diffs=False)
 
 
 def line_diffs(lines: DataFrame, parts: list[str] | None = None, order: str = "row_seq",
-               block_rows: int = BLOCK_ROWS) -> DataFrame:
+               block_rows: int = BLOCK_ROWS, split: bool | None = None) -> DataFrame:
     """Change in time (whole seconds), quantity, price and total from the same
     customer's previous line in file order; NULL on the first line and without a customer."""
-    parts = parts or []
-    base = lines.withColumn("_ts", epoch_seconds("order_date"))
-    with_prev = previous_values(base, [*parts, "customer_id"], order,
-                                ["_ts", "quantity", "price", "total"], block_rows)
-    nocust = F.col("customer_id").isNull()
-
-    def diff(c: str) -> Column:
-        return F.when(nocust, F.lit(None)).otherwise(F.col(c) - F.col(f"_prev_{c}"))
-
-    return with_prev.select(*lines.columns,
-                            diff("_ts").cast("long").alias("ts_diff"),
-                            diff("quantity").cast("long").alias("quantity_diff"),
-                            diff("price").alias("price_diff"),
-                            diff("total").alias("total_diff"))
+    return file_order_features(lines, parts, order, block_rows, split, sums=False, diffs=True)

@@ -264,7 +264,7 @@ def period_features(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
     """The 160 statistics of one look-back period per customer, in long form."""
     lines = src.order_lines(spark, folder)
     bounds = {label: lookback_bounds(month, *period)}
-    blocks = feat.block_statistics(feat.enrich_lines(feat.tag_periods(lines, month, bounds)))
+    blocks = feat.statistics_of(feat.tag_periods(lines, month, bounds))
     return feat.to_long(blocks)
 
 
@@ -352,8 +352,7 @@ def impute_features(spark: SparkSession, folder: str, period: tuple[str, int, in
     label = f"{period[0]}{period[1]}_{period[2]}"
     frames = []
     for m in (train_month, test_month):
-        blocks = feat.block_statistics(feat.enrich_lines(
-            feat.tag_periods(lines, m, {label: lookback_bounds(m, *period)})))
+        blocks = feat.statistics_of(feat.tag_periods(lines, m, {label: lookback_bounds(m, *period)}))
         frames.append((m, lab.population(lines, m), feat.to_long(blocks)))
     return impute_long(spark, frames, feat.feature_names(label), strategy, fill, train_month)
 
@@ -395,7 +394,7 @@ w as (select *, {', '.join(cum)},
       from p window c as (partition by customer_id order by row_seq)),
 a as (select customer_id, {', '.join(cols)} from w where customer_id is not null group by customer_id)
 select customer_id, 'p{label}_' || feature as feature, value
-from (unpivot a on {names} into name feature value value)
+from a unpivot include nulls (value for feature in ({names}))
 """
 
 
