@@ -29,7 +29,7 @@ def counted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def value_ranks(counted: DataFrame, keys: list[str], value: str,
-                bucket_values: int = BUCKET_VALUES) -> tuple[DataFrame, DataFrame]:
+                bucket_values: int = BUCKET_VALUES, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Ranks of distinct values per group.
 
     Returns (ranked, stats): ranked has keys, value, ``_w`` (rows with that value),
@@ -43,8 +43,9 @@ def value_ranks(counted: DataFrame, keys: list[str], value: str,
     scaled = (x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * nb
     bucket = F.when(F.col("_hi") > F.col("_lo"),
                     F.least(nb - 1, F.greatest(F.lit(0).cast("long"), F.floor(scaled)))).otherwise(F.lit(0))
+    carry = carry or []
     with_bucket = (counted.join(stats.select(*keys, "_lo", "_hi", "_nd"), on=keys)
-                   .select(*keys, value, "_w", bucket.cast("long").alias("_b")))
+                   .select(*keys, value, "_w", *carry, bucket.cast("long").alias("_b")))
     inner = (Window.partitionBy(*keys, "_b").orderBy(value)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = with_bucket.withColumn("_lc", F.sum("_w").over(inner))
@@ -53,7 +54,7 @@ def value_ranks(counted: DataFrame, keys: list[str], value: str,
         F.sum("_bt").over(Window.partitionBy(*keys).orderBy("_b")
                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     ranked = (local.join(offsets, on=[*keys, "_b"])
-              .select(*keys, value, "_w", (F.col("_off") + F.col("_lc") - F.col("_w")).alias("_start"),
+              .select(*keys, value, "_w", *carry, (F.col("_off") + F.col("_lc") - F.col("_w")).alias("_start"),
                       (F.col("_off") + F.col("_lc")).alias("_end")))
     return ranked, stats.select(*keys, "_n", "_nd")
 
