@@ -129,11 +129,12 @@ def class_presence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLASS_PRESENCE_SQL = """
-with k as (select image_id, category_id + 1 as cls from seg_annotations
-           where category_id in (select category_id from seg_categories))
-select i.image_id, [1] || list_transform(range(1, 12), x -> (x in (select cls from k where k.image_id = i.image_id))::int) as presence,
-       1 + (select count(distinct cls) from k where k.image_id = i.image_id)::int as classes
-from seg_images i
+with k as (select distinct image_id, category_id + 1 as cls from seg_annotations
+           where category_id in (select category_id from seg_categories)),
+s as (select image_id, list(cls) as ks from k group by image_id)
+select i.image_id, [1] || list_transform(range(1, 12), lambda x: coalesce(list_contains(s.ks, x), false)::int) as presence,
+       (1 + coalesce(len(s.ks), 0))::int as classes
+from seg_images i left join s using (image_id)
 """
 
 

@@ -400,3 +400,86 @@ from a unpivot include nulls (value for feature in ({names}))
 
 PERIOD_FEATURES_SQL = _period_features_sql("2011-05-01", "2011-11-01", "m6_0")
 FIXED_PERIOD_FEATURES_SQL = _period_features_sql("2010-11-01", "2011-11-01", "fixed")
+
+
+def submission_auc(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                   threshold: float = THRESHOLD) -> DataFrame:
+    """Exact AUC of a per-customer score file against the month's spend labels, joined
+    on customer id.  The stand-in score file is each labelled customer's net total in
+    the month before (0 if none)."""
+    from shoptrail.operators.metrics import roc_auc
+    lines = src.order_lines(spark, folder)
+    labels = lab.spend_labels(lines, month, threshold)
+    prev = ln.month_slice(lines, "in", shift_month(month, -1)).filter(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id").agg(F.sum("total").alias("score"))
+    scored = labels.join(prev, "customer_id", "left").select(
+        "customer_id", "label", F.coalesce("score", F.lit(0.0)).alias("score"))
+    return roc_auc(scored, "label", "score").select("n", "positives", "auc")
+
+
+SUBMISSION_AUC_SQL = """
+with lab as (""" + SPEND_LABELS_SQL + """),
+prev as (select customer_id, sum(total) as score from order_lines
+         where customer_id is not null and order_date >= timestamp '2011-10-01' and order_date < timestamp '2011-11-01'
+         group by customer_id),
+j as (select l.customer_id, l.label, coalesce(p.score, 0.0) as score from lab l left join prev p using (customer_id))
+select count(*) as n, sum(label)::bigint as positives,
+       (select avg(case when a.score > b.score then 1.0 when a.score = b.score then 0.5 else 0.0 end)
+        from j a, j b where a.label = 1 and b.label = 0) as auc
+from j
+"""
+
+MONTHS_OVER_THRESHOLD_SQL = """
+with pop as (select distinct customer_id from order_lines
+             where customer_id is not null and order_date < timestamp '2011-11-01'),
+back as (select distinct datediff('month', date_trunc('month', order_date), date '2011-11-01') as b
+         from order_lines where order_date < timestamp '2011-11-01'),
+fm as (select min(x.b + 1) as fm from (select b from back union all select 0) x
+       where x.b + 1 not in (select b from back)),
+s as (select customer_id, datediff('month', date_trunc('month', order_date), date '2011-11-01') as b, sum(total) as t
+      from order_lines where customer_id is not null and order_date < timestamp '2011-11-01' group by all),
+o as (select customer_id, count(*) as c from s where t > 300 and b < (select fm from fm) group by customer_id)
+select p.customer_id, coalesce(o.c, 0)::int as over_count from pop p left join o using (customer_id)
+"""
+
+
+def information_value(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                      threshold: float = THRESHOLD) -> DataFrame:
+    """Weight of evidence per decile bin and information value of candidate features
+    (activity features and months over threshold) against the month's spend label."""
+    from pyspark.sql import Window
+    from shoptrail.operators.quantiles import exact_quantiles
+    lines = src.order_lines(spark, folder)
+    pop = lab.population(lines, month)
+    labels = lab.spend_labels(lines, month, threshold).select("customer_id", "label")
+    act = feat.activity_features(lines, month, 10, pop).select("customer_id", "count_m", "sum_m", "mean_m")
+    over = feat.months_over_threshold(lines, month, threshold, True, pop)
+    rows = labels.join(act, "customer_id").join(over, "customer_id")
+    names = ["count_m", "sum_m", "mean_m", "over_count"]
+    long = rows.select("label", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("v")) for n in names])).alias("_e")
+    ).select("label", "_e.feature", "_e.v")
+    probs = [i / 10 for i in range(1, 10)]
+    q = exact_quantiles(long, ["feature"], "v", probs, [f"e{i}" for i in range(1, 10)])
+    edges = q.select("feature", F.array_sort(F.array_distinct(F.array(*[F.col(f"e{i}") for i in range(1, 10)])))
+                     .alias("_edges"))
+    binned = long.join(F.broadcast(edges), "feature").select(
+        "feature", "label", "_edges",
+        (F.size(F.filter("_edges", lambda e: e < F.col("v"))) + 1).alias("bin"))
+    inf = float("inf")
+    per = binned.groupBy("feature", "bin").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("bads"),
+        F.first("_edges").alias("_edges"))
+    w = Window.partitionBy("feature")
+    goods_i = F.col("rows") - F.col("bads")
+    good = F.sum(goods_i).over(w)
+    bad = F.sum("bads").over(w)
+    woe = F.when((goods_i > 0) & (F.col("bads") > 0),
+                 F.log((goods_i / good) / (F.col("bads") / bad)))
+    scored = per.select("feature", "bin", "rows", "bads", "_edges", woe.alias("woe"),
+                        (goods_i / good - F.col("bads") / bad).alias("_d"))
+    iv = F.sum(F.coalesce(F.col("_d") * F.col("woe"), F.lit(0.0))).over(w)
+    lo = F.when(F.col("bin") == 1, F.lit(-inf)).otherwise(F.try_element_at("_edges", F.col("bin") - 1))
+    hi = F.coalesce(F.try_element_at("_edges", F.col("bin")), F.lit(inf))
+    return scored.select("feature", F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"),
+                         "rows", "bads", "woe", iv.alias("iv"))
