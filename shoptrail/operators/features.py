@@ -104,15 +104,19 @@ DIRECT_PERCENTILE_ROWS = 1 << 21
 
 def probe_sizes(tagged: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[bool, bool]:
     """(split, direct): whether file-order windows need block carries, and whether every
-    (period, customer) group is small enough for a direct percentile aggregate.
+    (period, customer) group is small enough for direct percentile and distinct-set
+    aggregates.
 
-    One aggregate job over a narrow projection of the tagged lines."""
-    per_group = tagged.groupBy("period", "customer_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("row_seq").alias("_lo"), F.max("row_seq").alias("_hi"))
-    row = per_group.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    if row.n is None:
+    A group never has more rows than the tagged input, so a small input is settled by
+    one count; only a large input pays for the exact per-group sizes."""
+    row = tagged.agg(F.count(F.lit(1)).alias("n"), F.min("row_seq").alias("lo"), F.max("row_seq").alias("hi")).first()
+    if not row.n:
         return False, True
-    return row.lo // block_rows != row.hi // block_rows, row.n <= DIRECT_PERCENTILE_ROWS
+    split = row.lo // block_rows != row.hi // block_rows
+    if row.n <= DIRECT_PERCENTILE_ROWS:
+        return split, True
+    biggest = tagged.groupBy("period", "customer_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return split, biggest <= DIRECT_PERCENTILE_ROWS
 
 
 def enrich_lines(tagged: DataFrame, split: bool | None = None) -> DataFrame:
@@ -137,12 +141,11 @@ def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
         aggs += _moment_stats(c, DIFF_STATS)
     aggs += [F.min_by("_ts", "row_seq").cast("double").alias("order_ts_first"),
              F.max_by("_ts", "row_seq").cast("double").alias("order_ts_last")]
-    # Distinct counts in their own aggregate: mixed with the wide one they would make
-    # Spark expand every row once per distinct column.
-    nunique = cust.groupBy(*keys).agg(
-        F.count_distinct("order_id").cast("double").alias("order_id_nunique"),
-        F.count_distinct("product_id").cast("double").alias("product_id_nunique"))
     if direct:
+        # Bounded groups: distinct sets and percentile buffers stay small, so everything
+        # is one aggregate with no expand and no join.
+        aggs += [F.size(F.collect_set("order_id")).cast("double").alias("order_id_nunique"),
+                 F.size(F.collect_set("product_id")).cast("double").alias("product_id_nunique")]
         for c in value_cols:
             if c in DIFF_COLUMNS:
                 aggs.append(F.percentile(F.col(c).cast("double"), 0.5).alias(f"{c}_median"))
@@ -154,9 +157,14 @@ def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
             if c not in DIFF_COLUMNS:
                 extra += [F.col(f"_q_{c}")[1].alias(f"{c}_median"),
                           (F.col(f"_q_{c}")[2] - F.col(f"_q_{c}")[0]).alias(f"{c}_iqr")]
-        joined = moments.select("*", *extra).join(nunique, on=keys)
+        joined = moments.select("*", *extra)
         return joined.select(*keys, *[F.col(n) for n in feature_names()])
     moments = cust.groupBy(*keys).agg(*aggs)
+    # Distinct counts in their own aggregate: mixed with the wide one they would make
+    # Spark expand every row once per distinct column.
+    nunique = cust.groupBy(*keys).agg(
+        F.count_distinct("order_id").cast("double").alias("order_id_nunique"),
+        F.count_distinct("product_id").cast("double").alias("product_id_nunique"))
     long = cust.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("v")) for c in value_cols
     ])).alias("_kv")).select(*keys, "_kv.col", "_kv.v")
