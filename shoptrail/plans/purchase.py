@@ -50,21 +50,33 @@ def month_features(lines: DataFrame, month: str, periods: list[feat.Period]) ->
                       "count_m", "sum_m", "mean_m", "band_name"), all_names
 
 
-def training_frames_of(lines: DataFrame, train_month: str, test_month: str, periods: list[feat.Period],
-                       threshold: float = THRESHOLD, fill: float = FILL) -> Frames:
-    """Labels, period blocks and activity features for a training and a test month;
-    the band is encoded over both frames and missing values are filled with ``fill``."""
+def raw_frames(lines: DataFrame, train_month: str, test_month: str,
+               periods: list[feat.Period]) -> tuple[DataFrame, list[str]]:
+    """Both months' unfilled feature rows (_f = 'train' or 'test'), band encoded over both."""
     tr, names = month_features(lines, train_month, periods)
     te, _ = month_features(lines, test_month, periods)
     both = tr.select(F.lit("train").alias("_f"), "*").unionByName(te.select(F.lit("test").alias("_f"), "*"))
     coded = encode_strings(both, ["band_name"], {"band_name": "band_code"})
-    filled = F.transform(F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in ACTIVITY])),
-                         lambda v: F.coalesce(v, F.lit(float(fill))))
-    frame = coded.select("_f", "customer_id", filled.alias("features"))
-    labels = lab.spend_labels(lines, train_month, threshold).select("customer_id", "label")
-    train = frame.filter(F.col("_f") == "train").drop("_f").join(labels, "customer_id")
+    raw = coded.select("_f", "customer_id", F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in ACTIVITY]))
+                       .alias("_raw"))
+    return raw, names + ACTIVITY
+
+
+def finish_frames(raw: DataFrame, names: list[str], labels: DataFrame, fill: float = FILL) -> Frames:
+    """Fill missing values with ``fill`` and attach the training labels."""
+    frame = raw.select("_f", "customer_id", F.transform("_raw", lambda v: F.coalesce(v, F.lit(float(fill))))
+                       .alias("features"))
+    train = frame.filter(F.col("_f") == "train").drop("_f").join(labels.select("customer_id", "label"), "customer_id")
     test = frame.filter(F.col("_f") == "test").drop("_f")
-    return Frames(train.select("customer_id", "label", "features"), test, names + ACTIVITY)
+    return Frames(train.select("customer_id", "label", "features"), test, names)
+
+
+def training_frames_of(lines: DataFrame, train_month: str, test_month: str, periods: list[feat.Period],
+                       threshold: float = THRESHOLD, fill: float = FILL) -> Frames:
+    """Labels, period blocks and activity features for a training and a test month;
+    the band is encoded over both frames and missing values are filled with ``fill``."""
+    raw, names = raw_frames(lines, train_month, test_month, periods)
+    return finish_frames(raw, names, lab.spend_labels(lines, train_month, threshold), fill)
 
 
 def _frames(spark: SparkSession, folder: str, target_month: str, periods: list[feat.Period] | None = None,
@@ -144,14 +156,21 @@ def purchase_prediction_run(spark: SparkSession, folder: str, target_month: str
 def parameter_sweep(spark: SparkSession, folder: str, target_month: str = TARGET_MONTH,
                     fills: tuple[float, ...] = (0.0, -1.0, -2.0), thresholds: tuple[float, ...] = (300.0, 310.0, 320.0, 330.0),
                     fold_counts: tuple[int, ...] = (5, 10), params: mdl.BoostParams | None = None) -> DataFrame:
-    """Pooled out-of-fold AUC of the purchase model for every fill, threshold and fold count."""
+    """Pooled out-of-fold AUC of the purchase model for every fill, threshold and fold
+    count.  The period blocks do not depend on the grid, so they are built and
+    checkpointed once; each setting only relabels, refills and refits."""
+    lines = src.order_lines(spark, folder)
+    train_month = shift_month(target_month, -1)
+    raw, names = raw_frames(lines, train_month, target_month, feat.DEFAULT_PERIODS)
+    raw = cut_lineage(raw)
     rows = []
-    for fill in fills:
-        for threshold in thresholds:
-            fr = _frames(spark, folder, target_month, None, threshold, fill)
+    for threshold in thresholds:
+        labels = cut_lineage(lab.spend_labels(lines, train_month, threshold).select("customer_id", "label"))
+        for fill in fills:
+            fr = finish_frames(raw, names, labels, fill)
             for k in fold_counts:
                 res = mdl.oof_predict(fr.train, fr.test, fr.feature_names, k, params)
-                rep = mdl.fold_report(res.scores, fr.train).filter(F.col("kind") == "pooled")
+                rep = cut_lineage(mdl.fold_report(res.scores, fr.train).filter(F.col("kind") == "pooled"))
                 rows.append(rep.select(F.lit(float(fill)).alias("fill"), F.lit(float(threshold)).alias("threshold"),
                                        F.lit(k).alias("folds"), "positives", "auc"))
     out = rows[0]
