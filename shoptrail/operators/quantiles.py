@@ -22,6 +22,13 @@ BUCKET_VALUES = 1 << 20
 DIRECT_VALUES = 1 << 20
 
 
+def njoin(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is still a group)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def counted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     v = F.col(value)
     return (df.filter(v.isNotNull() & ~F.isnan(v.cast("double")))
@@ -44,7 +51,7 @@ def value_ranks(counted: DataFrame, keys: list[str], value: str,
     bucket = F.when(F.col("_hi") > F.col("_lo"),
                     F.least(nb - 1, F.greatest(F.lit(0).cast("long"), F.floor(scaled)))).otherwise(F.lit(0))
     carry = carry or []
-    with_bucket = (counted.join(stats.select(*keys, "_lo", "_hi", "_nd"), on=keys)
+    with_bucket = (njoin(counted, stats.select(*keys, "_lo", "_hi", "_nd"), keys)
                    .select(*keys, value, "_w", *carry, bucket.cast("long").alias("_b")))
     inner = (Window.partitionBy(*keys, "_b").orderBy(value)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -53,7 +60,7 @@ def value_ranks(counted: DataFrame, keys: list[str], value: str,
     offsets = totals.select(*keys, "_b", F.coalesce(
         F.sum("_bt").over(Window.partitionBy(*keys).orderBy("_b")
                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    ranked = (local.join(offsets, on=[*keys, "_b"])
+    ranked = (njoin(local, offsets, [*keys, "_b"])
               .select(*keys, value, "_w", *carry, (F.col("_off") + F.col("_lc") - F.col("_w")).alias("_start"),
                       (F.col("_off") + F.col("_lc")).alias("_end")))
     return ranked, stats.select(*keys, "_n", "_nd")
@@ -91,10 +98,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         positions += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
     targets = stats.select(*keys, F.array_distinct(F.array(*positions)).alias("_targets"))
-    hits = (ranked.join(targets, on=keys)
+    hits = (njoin(ranked, targets, keys)
             .select(*keys, value, F.explode(F.filter(
                 "_targets", lambda t: (t >= F.col("_start")) & (t < F.col("_end")))).alias("_t")))
     picked = hits.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_t", F.col(value).cast("double")))).alias("_m"))
-    out = picked.join(stats.select(*keys, "_n"), on=keys)
+    out = njoin(picked, stats.select(*keys, "_n"), keys)
     return out.select(*keys, "_n", *[_interpolate(p).alias(n) for p, n in zip(probs, names)])
