@@ -28,6 +28,11 @@ def epoch_seconds(ts: Column | str) -> Column:
                             F.col(ts) if isinstance(ts, str) else ts)
 
 
+def log_epoch_seconds(ts: Column | str) -> Column:
+    """Natural log of the epoch seconds, the scaled time axis used for trend plots."""
+    return F.log(epoch_seconds(ts).cast("double"))
+
+
 def parse_month(month: str) -> dt.date:
     """'yyyy-MM' to the first day of that month."""
     year, mon = month.split("-")

@@ -124,9 +124,13 @@ def enrich_lines(tagged: DataFrame, split: bool | None = None) -> DataFrame:
     return file_order_features(tagged, parts=["period"], split=split)
 
 
-def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
+def block_statistics(enriched: DataFrame, direct: bool = False, custom: list | None = None) -> DataFrame:
     """One row per (period, customer) with the 160 statistics as columns (unprefixed).
 
+    ``custom`` adds caller statistics: (column, name, builder) where builder maps the
+    column to an aggregate Column (e.g. ``lambda c: F.kurtosis(c)``); the result is the
+    column ``{column}_{name}`` after the 160.
+
     ``direct`` computes medians and quartiles inside the same aggregate with
     ``percentile`` (exact, buffer grows with a group's distinct values); otherwise they
     come from the bucketed ``exact_quantiles`` so no group is gathered in one task."""
@@ -141,6 +145,9 @@ def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
         aggs += _moment_stats(c, DIFF_STATS)
     aggs += [F.min_by("_ts", "row_seq").cast("double").alias("order_ts_first"),
              F.max_by("_ts", "row_seq").cast("double").alias("order_ts_last")]
+    custom = custom or []
+    aggs += [builder(F.col(c)).cast("double").alias(f"{c}_{name}") for c, name, builder in custom]
+    extra_names = [f"{c}_{name}" for c, name, _ in custom]
     if direct:
         # Bounded groups: distinct sets and percentile buffers stay small, so everything
         # is one aggregate with no expand and no join.
@@ -158,7 +165,7 @@ def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
                 extra += [F.col(f"_q_{c}")[1].alias(f"{c}_median"),
                           (F.col(f"_q_{c}")[2] - F.col(f"_q_{c}")[0]).alias(f"{c}_iqr")]
         joined = moments.select("*", *extra)
-        return joined.select(*keys, *[F.col(n) for n in feature_names()])
+        return joined.select(*keys, *[F.col(n) for n in feature_names() + extra_names])
     moments = cust.groupBy(*keys).agg(*aggs)
     # Distinct counts in their own aggregate: mixed with the wide one they would make
     # Spark expand every row once per distinct column.
@@ -177,7 +184,7 @@ def block_statistics(enriched: DataFrame, direct: bool = False) -> DataFrame:
             qaggs.append(F.max(F.when(F.col("col") == c, F.col("q75") - F.col("q25"))).alias(f"{c}_iqr"))
     quart_wide = quart.groupBy(*keys).agg(*qaggs)
     joined = moments.join(quart_wide, on=keys, how="left").join(nunique, on=keys)
-    return joined.select(*keys, *[F.col(n) for n in feature_names()])
+    return joined.select(*keys, *[F.col(n) for n in feature_names() + extra_names])
 
 
 def statistics_of(tagged: DataFrame, split: bool | None = None, direct: bool | None = None) -> DataFrame:
@@ -207,7 +214,7 @@ def fixed_block(lines: DataFrame, start: dt.date, end: dt.date, label: str) -> D
 
 def to_long(blocks: DataFrame) -> DataFrame:
     """(customer_id, feature, value) with features named ``p{period}_{stat}``."""
-    names = feature_names()
+    names = [c for c in blocks.columns if c not in ("period", "customer_id")]
     return blocks.select("customer_id", F.explode(F.array(*[
         F.struct(F.concat(F.lit("p"), F.col("period"), F.lit(f"_{n}")).alias("feature"),
                  F.col(n).alias("value")) for n in names])).alias("_kv")

@@ -128,3 +128,20 @@ def line_diffs(lines: DataFrame, parts: list[str] | None = None, order: str = "r
     """Change in time (whole seconds), quantity, price and total from the same
     customer's previous line in file order; NULL on the first line and without a customer."""
     return file_order_features(lines, parts, order, block_rows, split, sums=False, diffs=True)
+
+
+def blocked_row_number(df: DataFrame, keys: list[str], order: str, out: str = "pos",
+                       block_rows: int = BLOCK_ROWS, split: bool | None = None) -> DataFrame:
+    """0-based position of each row within its key in ``order``, computed block-wise so
+    a key holding a large share of rows is spread over many tasks."""
+    if split is None:
+        split = not single_block(df, order, block_rows)
+    base = df.withColumn("_blk", _blk(order, block_rows) if split else F.lit(0).cast("long"))
+    local = base.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order)))
+    if not split:
+        return local.select(*df.columns, (F.col("_rn") - 1).cast("long").alias(out))
+    counts = base.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [*keys, "_blk"])
+            .select(*df.columns, (F.col("_off") + F.col("_rn") - 1).cast("long").alias(out)))

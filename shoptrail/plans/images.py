@@ -43,6 +43,12 @@ def path_labels(manifest: DataFrame) -> DataFrame:
                            multi.alias("multi_hot"), reason.alias("reason"))
 
 
+def label_with(manifest: DataFrame, rule, name: str = "label") -> DataFrame:
+    """Label each path with a caller-supplied rule: a function from the path Column to a
+    label Column (built from Spark expressions, so it runs inside the query plan)."""
+    return manifest.select("path", rule(F.col("path")).alias(name))
+
+
 def label_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Attributes, 18-class id and multi-hot vector of every labellable manifest path."""
     labelled = path_labels(src.read_table(spark, folder, "image_manifest").select("path").distinct())

@@ -327,10 +327,22 @@ def ensemble_mean_iou(spark: SparkSession, folder: str) -> DataFrame:
     return per_img.agg(F.count(F.lit(1)).alias("images"), F.avg("score").alias("miou"))
 
 
-def mask_strings(classes: DataFrame, step: int = 2) -> DataFrame:
-    """Row-major class ids of the downsampled grid (every ``step``-th pixel) per image."""
-    kept = classes.filter((F.col("y") % step == 0) & (F.col("x") % step == 0))
-    arr = kept.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("y", "x", "cls"))).alias("_s"))
+def resize_masks(classes: DataFrame, src_h: int, src_w: int, out_h: int, out_w: int, value: str = "cls") -> DataFrame:
+    """Nearest-neighbour resampling of per-pixel class grids: target cell (r, c) takes the
+    source pixel (floor(r src_h / out_h), floor(c src_w / out_w)).  Each source pixel is
+    matched by an equi-join on its coordinates, so images are never gathered."""
+    ys = [(r, (r * src_h) // out_h) for r in range(out_h)]
+    xs = [(c, (c * src_w) // out_w) for c in range(out_w)]
+    spark = classes.sparkSession
+    ymap = spark.createDataFrame(ys, "r int, y int")
+    xmap = spark.createDataFrame(xs, "c int, x int")
+    return (classes.join(F.broadcast(ymap), "y").join(F.broadcast(xmap), "x")
+            .select("image_id", F.col("r").alias("y"), F.col("c").alias("x"), value))
+
+
+def mask_strings(classes: DataFrame) -> DataFrame:
+    """Row-major class ids per image, joined by single spaces."""
+    arr = classes.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("y", "x", "cls"))).alias("_s"))
     return arr.select("image_id", F.array_join(F.transform("_s", lambda s: s["cls"].cast("string")), " ")
                       .alias("prediction_string"))
 
@@ -340,7 +352,7 @@ def mask_ensemble_submission(spark: SparkSession, folder: str, heads: int = 5, o
     header CSV under the shared checkpoint folder or ``out_path``."""
     images = src.read_table(spark, folder, "seg_images").filter(F.col("split") == "test").select("image_id", "file_name")
     px = _pixels(spark, folder).join(images.select("image_id"), "image_id", "left_semi")
-    sub = mask_strings(ensemble_classes(px, heads)).join(images, "image_id").select(
+    sub = mask_strings(resize_masks(ensemble_classes(px, heads), 8, 8, 4, 4)).join(images, "image_id").select(
         "image_id", "file_name", "prediction_string")
     path = out_path or scratch_path(spark, "mask_submission")
     sub.coalesce(1).write.mode("overwrite").option("header", True).csv(path)

@@ -117,3 +117,11 @@ def test_purchase_model_beats_chance(spark, medium):
     from shoptrail.plans import purchase
     report = purchase.fold_report(spark, medium, k=5).filter(F.col("kind") == "pooled").first()
     assert report.auc > 0.5
+
+
+def test_block_split_positions_equal_plain_row_number(spark, medium):
+    from shoptrail.operators.windows import blocked_row_number
+    lines = src.order_lines(spark, medium).select("order_id", "row_seq")
+    plain = blocked_row_number(lines, ["order_id"], "row_seq", split=False)
+    split = blocked_row_number(lines, ["order_id"], "row_seq", block_rows=300, split=True)
+    assert_same_rows(split.collect(), plain.collect())

@@ -148,3 +148,12 @@ def test_features_do_not_see_the_reference_month(worked, spark):
     before = feat.period_blocks(worked, "2011-11", [feat.Period("m", 3, 0)])
     after = feat.period_blocks(worked.unionByName(later), "2011-11", [feat.Period("m", 3, 0)])
     assert sorted(map(str, before.collect())) == sorted(map(str, after.collect()))
+
+
+def test_custom_statistic_joins_the_block(worked):
+    tagged = feat.tag_periods(worked, "2011-11", {"m1_0": lookback_bounds("2011-11", "m", 1, 0)})
+    stats = feat.block_statistics(feat.enrich_lines(tagged, False), direct=True,
+                                  custom=[("total", "absmax", lambda c: F.max(F.abs(c)))])
+    rows = {r.customer_id: r for r in stats.collect()}
+    assert rows[1].total_absmax == 40.0 and rows[3].total_absmax == 20.0
+    assert len(stats.columns) == 2 + 160 + 1
