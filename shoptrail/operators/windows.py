@@ -72,7 +72,10 @@ def file_order_features(lines: DataFrame, parts: list[str] | None = None, order:
     if diffs:
         base = base.withColumn("_ts", epoch_seconds("order_date"))
     out = base
-    keys = list(RUNNING_SUM_KEYS.items()) if sums else [("cust", "customer_id")]
+    # The customer window runs last: a following aggregate by (parts, customer) can then
+    # reuse its partitioning instead of shuffling again.
+    keys = [("prod", "product_id"), ("order", "order_id"), ("cust", "customer_id")] if sums \
+        else [("cust", "customer_id")]
     for tag, key in keys:
         w = Window.partitionBy(*parts, key, "_blk").orderBy(order)
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

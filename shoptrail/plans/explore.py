@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.calendar import month_key, shift_month
+from shoptrail.functions.calendar import epoch_seconds, month_key, shift_month
 from shoptrail.functions.products import base_product
 from shoptrail.operators import explore as ex
 from shoptrail.operators import labels as lab
@@ -137,7 +137,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     num_long = lines.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in NUMERIC_COLUMNS
     ] + [F.struct(F.lit("order_date").alias("column_name"),
-                  F.unix_timestamp(F.col("order_date").cast("timestamp")).cast("double").alias("v"))])).alias("_e")
+                  epoch_seconds("order_date").cast("double").alias("v"))])).alias("_e")
     ).select("_e.*")
     moments = num_long.groupBy("column_name").agg(
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
