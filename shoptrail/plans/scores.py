@@ -357,3 +357,49 @@ def mask_ensemble_submission(spark: SparkSession, folder: str, heads: int = 5, o
     path = out_path or scratch_path(spark, "mask_submission")
     sub.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return sub
+
+
+_DISTINCT_SCORES = "(select distinct on (item_id, task, model) * from class_scores)"
+_ARGMAX = ("case when len(logits) = 0 or list_bool_or(list_transform(logits, lambda v: isnan(v))) then null "
+           "else (list_position(logits, list_max(logits)) - 1)::int end")
+
+PREDICTED_CLASSES_SQL = f"""
+select item_id, task, model, split, label, {_ARGMAX} as predicted from {_DISTINCT_SCORES}
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+select task, model, label as truth, predicted, count(*) as count from (
+  select task, model, label, len(logits) as n, {_ARGMAX} as predicted from {_DISTINCT_SCORES})
+where label is not null and predicted is not null and label >= 0 and label < n
+group by all
+"""
+
+CROSS_ENTROPY_SQL = f"""
+with r as (select task, model, logits, label from {_DISTINCT_SCORES}
+           where label is not null and label >= 0 and label < len(logits)
+             and not list_bool_or(list_transform(logits, lambda v: isnan(v))))
+select task, model, count(*) as rows,
+       avg(list_max(logits) + ln(list_sum(list_transform(logits, lambda v: exp(v - list_max(logits)))))
+           - logits[label + 1]) as loss
+from r group by all
+"""
+
+MAJORITY_VOTE_SQL = f"""
+with p as (select item_id, task, {_ARGMAX} as predicted from {_DISTINCT_SCORES}),
+c as (select item_id, task, predicted, count(*) as votes from p where predicted is not null group by all)
+select item_id, task, arg_max(predicted, votes * 1000 - predicted)::int as predicted, max(votes)::int as votes,
+       sum(votes)::int as models
+from c group by all
+"""
+
+MEAN_IOU_SQL = """
+with px as (select distinct on (image_id, y, x, model, head) * from pixel_scores where label is not null),
+p as (select model, head, image_id, label as t, (list_position(logits, list_max(logits)) - 1) as p from px),
+cls as (select model, head, image_id, unnest(range(0, 12)) as c from (select distinct model, head, image_id from p)),
+iou as (select cls.model, cls.head, cls.image_id, cls.c,
+               count(*) filter (where p.t = cls.c and p.p = cls.c) as i,
+               count(*) filter (where p.t = cls.c or p.p = cls.c) as u
+        from cls join p using (model, head, image_id) group by all)
+select model, head, count(distinct image_id) as images, avg(score) as miou from (
+  select model, head, image_id, avg(i / u) as score from iou where u > 0 group by all) group by all
+"""
