@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.calendar import month_key
-from shoptrail.functions.products import base_product
 from shoptrail.operators.joins import bounded_broadcast
-from shoptrail.operators.quantiles import counted_values, exact_quantiles, value_ranks
+from shoptrail.operators.quantiles import value_ranks
 
 
 def monthly_customer_spend(lines: DataFrame) -> DataFrame:
@@ -137,10 +136,6 @@ def top_value(df: DataFrame, keys: list[str], value: str) -> DataFrame:
             .groupBy(*keys).agg(F.min(value).alias("top"), F.first("_c").alias("top_freq")))
 
 
-def product_key(product_id: Column | str = "product_id") -> Column:
-    return base_product(product_id)
-
 
 __all__ = ["monthly_customer_spend", "cluster_of_lines", "top_per_group", "top_k", "histogram",
-           "exceedance", "key_slices", "month_range", "month_calendar", "top_value",
-           "exact_quantiles", "counted_values", "product_key"]
+           "exceedance", "key_slices", "month_range", "month_calendar", "top_value"]

@@ -18,6 +18,7 @@ from shoptrail.functions.calendar import (instant, lookback_bounds, month_key, p
 from shoptrail.operators import features as feat
 from shoptrail.operators import labels as lab
 from shoptrail.operators import lines as ln
+from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.windows import line_diffs as _line_diffs
 from shoptrail.operators.windows import running_sums as _running_sums
 from shoptrail.sources import tables as src
@@ -127,7 +128,7 @@ def service_code_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("total").alias("net_total"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_if(ln.is_cancel("order_id")).alias("cancel_lines"))
-    return (F.broadcast(codes.select("product_id", "position"))
+    return (bounded_broadcast(codes.select("product_id", "position"))
             .join(hits, "product_id", "left")
             .select("product_id", "position",
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),

@@ -144,11 +144,5 @@ def service_codes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "service_codes")
 
 
-def service_code_list(spark: SparkSession, folder: str) -> list[str]:
-    """The service codes as a Python list (a fixed dimension of 13 rows), in position order."""
-    rows = service_codes(spark, folder).orderBy("position").select("product_id").collect()
-    return [r.product_id for r in rows]
-
-
 def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_clusters")
