@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the purchase log and the input-event log.
 
 Both read their table as an append-only file stream under the declared schema, keep
-their running state in Spark's state store under a checkpoint location, and write
+their running state in Spark's state store (aggregation and streaming deduplication,
+no Python state) under a checkpoint location, and write
 each micro-batch's changed keys to a change table partitioned by batch id.  A
 replayed batch overwrites its own partition, so a restart after a stop never counts
 twice; the current result is the latest change of every key.
@@ -31,13 +32,6 @@ def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str])
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-MONTHLY_STATE = T.StructType([T.StructField("total", T.DoubleType()), T.StructField("lines", T.LongType()),
-                              T.StructField("orders", T.ArrayType(T.StringType()))])
-MONTHLY_OUT = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("year_month", T.StringType()),
-                            T.StructField("total", T.DoubleType()), T.StructField("lines", T.LongType()),
-                            T.StructField("orders", T.LongType())])
-
-
 def _file_stream(spark: SparkSession, schema: T.StructType, source: str, pattern: str | None, max_files: int):
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if pattern:
@@ -47,34 +41,34 @@ def _file_stream(spark: SparkSession, schema: T.StructType, source: str, pattern
 
 def monthly_spend_query(spark: SparkSession, source: str, checkpoint: str, changes: str,
                         max_files: int = 1, pattern: str | None = None):
-    """Start the streaming monthly spend per (customer, month): total, lines and distinct
-    orders, with late lines updating their own month.  ``source`` is a folder of
-    arriving Parquet files (``pattern`` selects file names).  Returns the StreamingQuery."""
-    stream = _file_stream(spark, ORDER_LINES_SCHEMA, source, pattern, max_files)
-    lines = stream.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", F.date_format("order_date", "yyyy-MM").alias("year_month"), "total", "order_id")
-
-    def update(key, batches, state):
-        # Self-contained: executors need only pandas.
-        import pandas as pd
-        customer_id, year_month = key
-        if state.exists:
-            total, lines_n, orders = state.get
-            orders = set(orders)
-        else:
-            total, lines_n, orders = 0.0, 0, set()
-        for pdf in batches:
-            total += float(pdf["total"].fillna(0.0).sum())
-            lines_n += len(pdf)
-            orders.update(pdf["order_id"].dropna().tolist())
-        state.update((total, lines_n, sorted(orders)))
-        yield pd.DataFrame({"customer_id": [customer_id], "year_month": [year_month], "total": [total],
-                            "lines": [lines_n], "orders": [len(orders)]})
-
-    agg = lines.groupBy("customer_id", "year_month").applyInPandasWithState(
-        update, MONTHLY_OUT, MONTHLY_STATE, "update", "NoTimeout")
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(change_writer(changes)).start())
+    """Start the streaming monthly spend per (customer, month), with late lines updating
+    their own month.  Two stateful queries share the source: one keeps total and line
+    count per key; the other deduplicates (customer, month, order) and counts distinct
+    orders, so order state is spread by order id rather than held per customer.
+    Returns the list of StreamingQuery objects."""
+    def lines():
+        stream = _file_stream(spark, ORDER_LINES_SCHEMA, source, pattern, max_files)
+        return stream.filter(F.col("customer_id").isNotNull()).select(
+            "customer_id", F.date_format("order_date", "yyyy-MM").alias("year_month"), "total", "order_id")
+
+    totals = lines().groupBy("customer_id", "year_month").agg(
+        F.sum("total").alias("total"), F.count(F.lit(1)).alias("lines"))
+    orders = (lines().select("customer_id", "year_month", "order_id").dropDuplicates()
+              .groupBy("customer_id", "year_month").agg(F.count(F.lit(1)).alias("orders")))
+    return [
+        totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
+        .foreachBatch(change_writer(f"{changes}/totals")).start(),
+        orders.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/orders")
+        .foreachBatch(change_writer(f"{changes}/orders")).start(),
+    ]
+
+
+def monthly_spend_table(spark: SparkSession, changes: str) -> DataFrame:
+    """The current (customer, month) table from the two change tables."""
+    keys = ["customer_id", "year_month"]
+    totals = latest(spark, f"{changes}/totals", keys, ["total", "lines"])
+    orders = latest(spark, f"{changes}/orders", keys, ["orders"])
+    return totals.join(orders, keys).select(*keys, "total", "lines", "orders")
 
 
 def event_counts_query(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files: int = 1,
@@ -91,9 +85,11 @@ def event_counts_query(spark: SparkSession, source: str, checkpoint: str, change
 
 
 def run_to_end(query) -> None:
-    """Process everything available, then stop."""
-    query.processAllAvailable()
-    query.stop()
+    """Process everything available, then stop (one query or a list of them)."""
+    for q in query if isinstance(query, list) else [query]:
+        q.processAllAvailable()
+    for q in query if isinstance(query, list) else [query]:
+        q.stop()
 
 
 def monthly_spend_stream(spark: SparkSession, folder: str, source: str | None = None,
@@ -105,7 +101,7 @@ def monthly_spend_stream(spark: SparkSession, folder: str, source: str | None =
     pattern = None if source else "order_lines.parquet"
     q = monthly_spend_query(spark, source or folder, f"{work}/checkpoint", f"{work}/changes", pattern=pattern)
     run_to_end(q)
-    return latest(spark, f"{work}/changes", ["customer_id", "year_month"], ["total", "lines", "orders"])
+    return monthly_spend_table(spark, f"{work}/changes")
 
 
 def event_counts_stream(spark: SparkSession, folder: str, source: str | None = None,

@@ -47,8 +47,7 @@ def test_monthly_spend_stream_with_late_lines_and_restart(spark):
     q = jobs.monthly_spend_query(spark, f"{landing}/*", f"{work}/ckpt", f"{work}/changes")
     jobs.run_to_end(q)
     got = {(r.customer_id, r.year_month): (r.total, r.lines, r.orders)
-           for r in jobs.latest(spark, f"{work}/changes", ["customer_id", "year_month"],
-                                ["total", "lines", "orders"]).collect()}
+           for r in jobs.monthly_spend_table(spark, f"{work}/changes").collect()}
     assert got[(1, "2011-08")] == (500.0, 3, 2)
     assert got[(1, "2011-10")] == (120.0, 4, 2)
     assert got[(2, "2011-10")] == (118.0, 2, 1)
