@@ -31,10 +31,25 @@ class Frames:
     feature_names: list[str]
 
 
-def month_features(lines: DataFrame, month: str, periods: list[feat.Period]) -> tuple[DataFrame, list[str]]:
+def multi_month_blocks(lines: DataFrame, months: list[str], periods: list[feat.Period]) -> DataFrame:
+    """Period blocks of several reference months in one pass: lines are tagged with every
+    (month, period) they fall in, so the windows and the aggregate run once for all.
+    Returns the block rows with ``_month`` and ``period`` split back out."""
+    bounds = {f"{m}/{p.label}": b for m in months for p, b in zip(periods, feat.period_bounds(m, periods).values())}
+    blocks = feat.statistics_of(feat.tag_periods(lines, months[0], bounds))
+    key = F.split("period", "/")
+    return blocks.withColumn("_month", key[0]).withColumn("period", key[1])
+
+
+def month_features(lines: DataFrame, month: str, periods: list[feat.Period],
+                   blocks: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Per population customer of ``month``: all period blocks as one array, in period
-    order (NULL where the customer had no period line), then the activity features."""
-    blocks = feat.period_blocks(lines, month, periods)
+    order (NULL where the customer had no period line), then the activity features.
+    ``blocks`` may hold precomputed blocks of several months (see ``multi_month_blocks``)."""
+    if blocks is None:
+        blocks = feat.period_blocks(lines, month, periods)
+    else:
+        blocks = blocks.filter(F.col("_month") == month).drop("_month")
     names = feat.feature_names()
     packed = blocks.select("customer_id", "period", F.array(*[F.col(n).cast("double") for n in names]).alias("_v"))
     per_cust = packed.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("period", "_v"))).alias("_m"))
@@ -53,8 +68,9 @@ def month_features(lines: DataFrame, month: str, periods: list[feat.Period]) ->
 def raw_frames(lines: DataFrame, train_month: str, test_month: str,
                periods: list[feat.Period]) -> tuple[DataFrame, list[str]]:
     """Both months' unfilled feature rows (_f = 'train' or 'test'), band encoded over both."""
-    tr, names = month_features(lines, train_month, periods)
-    te, _ = month_features(lines, test_month, periods)
+    blocks = multi_month_blocks(lines, [train_month, test_month], periods)
+    tr, names = month_features(lines, train_month, periods, blocks)
+    te, _ = month_features(lines, test_month, periods, blocks)
     both = tr.select(F.lit("train").alias("_f"), "*").unionByName(te.select(F.lit("test").alias("_f"), "*"))
     coded = encode_strings(both, ["band_name"], {"band_name": "band_code"})
     raw = coded.select("_f", "customer_id", F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in ACTIVITY]))

@@ -125,3 +125,14 @@ def test_block_split_positions_equal_plain_row_number(spark, medium):
     plain = blocked_row_number(lines, ["order_id"], "row_seq", split=False)
     split = blocked_row_number(lines, ["order_id"], "row_seq", block_rows=300, split=True)
     assert_same_rows(split.collect(), plain.collect())
+
+
+def test_two_month_pass_equals_separate_months(spark, small):
+    from shoptrail.plans import purchase
+    lines = src.order_lines(spark, small)
+    periods = [feat.Period("d", 30, 14), feat.Period("m", 6, 0)]
+    both = purchase.multi_month_blocks(lines, ["2011-11", "2011-12"], periods)
+    for month in ("2011-11", "2011-12"):
+        one, _ = purchase.month_features(lines, month, periods)
+        shared, _ = purchase.month_features(lines, month, periods, both)
+        assert_same_rows(shared.collect(), one.collect())
