@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from shoptrail.functions.calendar import (add_months, epoch_seconds, instant, lookback_bounds,
                                           parse_month)
 from shoptrail.functions.products import spend_band, spend_band_name
+from shoptrail.operators.lines import month_prune
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.windows import BLOCK_ROWS, file_order_features
 
@@ -91,7 +92,7 @@ def tag_periods(lines: DataFrame, ref_month: str, periods: dict[str, tuple[dt.da
         T.StructType([T.StructField("period", T.StringType()),
                       T.StructField("_ps", T.TimestampNTZType()),
                       T.StructField("_pe", T.TimestampNTZType())]))
-    scoped = lines.filter((F.col("order_date") > instant(lo)) & (F.col("order_date") < instant(hi)))
+    scoped = month_prune(lines, lo, hi).filter((F.col("order_date") > instant(lo)) & (F.col("order_date") < instant(hi)))
     joined = scoped.join(F.broadcast(bounds),
                          (F.col("order_date") > F.col("_ps")) & (F.col("order_date") < F.col("_pe")))
     return joined.drop("_ps", "_pe")

@@ -7,16 +7,21 @@ and partial aggregation keeps hot customers cheap.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import add_months, instant, parse_month
+from shoptrail.operators.lines import month_prune
 
 
 def _month_spend(lines: DataFrame, month: str, population_end) -> DataFrame:
     m0 = parse_month(month)
     start, end = instant(m0), instant(add_months(m0, 1))
     in_month = (F.col("order_date") >= start) & (F.col("order_date") < end)
+    m1 = add_months(m0, 1)
+    lines = month_prune(lines, None, dt.datetime(m1.year, m1.month, 1))
     return (lines
             .filter(F.col("customer_id").isNotNull() & (F.col("order_date") < population_end))
             .groupBy("customer_id")

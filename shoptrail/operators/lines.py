@@ -16,10 +16,23 @@ from shoptrail.functions.calendar import instant, lookback_bounds, parse_month,
 from shoptrail.operators.joins import bounded_broadcast
 
 
+def month_prune(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """On a month-partitioned log (a ``year_month`` column), also bound the partition
+    column so only the months that can hold matching rows are read."""
+    if "year_month" not in df.columns:
+        return df
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("year_month") >= F.lit(f"{start.year:04d}-{start.month:02d}"))
+    if end is not None:
+        cond = cond & (F.col("year_month") <= F.lit(f"{end.year:04d}-{end.month:02d}"))
+    return df.filter(cond)
+
+
 def between_strict(df: DataFrame, start: dt.datetime, end: dt.datetime,
                    ts: str = "order_date") -> DataFrame:
     """Rows with start < ts < end (both exclusive)."""
-    return df.filter((F.col(ts) > instant(start)) & (F.col(ts) < instant(end)))
+    return month_prune(df, start, end).filter((F.col(ts) > instant(start)) & (F.col(ts) < instant(end)))
 
 
 def lookback(df: DataFrame, ref_month: str, period: tuple[str, int, int],
@@ -53,7 +66,9 @@ def month_slice(df: DataFrame, op: str, month: str, month_to: str | None = None,
         cond = (F.col(ts) >= instant(add_months(m0, 1))) & (F.col(ts) < instant(m1))
     else:
         raise ValueError(f"unknown month slice {op!r}")
-    return df.filter(cond)
+    lo = None if op == "before" else dt.datetime(m0.year, m0.month, 1)
+    hi = dt.datetime(m0.year, m0.month, 1) if op != "between" else dt.datetime(m1.year, m1.month, 1)
+    return month_prune(df, lo, hi).filter(cond)
 
 
 def is_cancel(order_id: Column | str = "order_id") -> Column:

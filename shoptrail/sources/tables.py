@@ -146,3 +146,12 @@ def service_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_clusters")
+
+
+def read_order_log(spark: SparkSession, path: str) -> DataFrame:
+    """A month-partitioned purchase log (as the ingest writes it): the declared columns
+    plus the ``year_month`` partition column, so month-bounded filters prune partitions."""
+    schema = T.StructType(ORDER_LINES_SCHEMA.fields + [T.StructField("year_month", T.StringType()),
+                                                       T.StructField("is_cancel", T.BooleanType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return nan_to_null(df, ["price", "total"])

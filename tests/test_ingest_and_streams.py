@@ -52,3 +52,23 @@ def test_monthly_spend_stream_with_late_lines_and_restart(spark):
     assert got[(1, "2011-10")] == (120.0, 4, 2)
     assert got[(2, "2011-10")] == (118.0, 2, 1)
     assert got[(4, "2011-11")] == (500.0, 1, 1)
+
+
+def test_month_partitioned_log_prunes_and_matches(spark, medium):
+    from pyspark.sql import functions as F
+
+    from shoptrail.operators import features as feat
+    from shoptrail.operators import labels as lab
+    from shoptrail.sources.tables import order_lines, read_order_log, table_path
+    from tests.conftest import assert_same_rows
+    out = scratch_path(spark, "partitioned_log")
+    ingest(spark, table_path(medium, "order_lines"), out)
+    parted = read_order_log(spark, out)
+    flat = order_lines(spark, medium)
+    assert_same_rows(lab.spend_labels(parted, "2011-11").collect(), lab.spend_labels(flat, "2011-11").collect())
+    period = [feat.Period("m", 3, 0)]
+    assert_same_rows(feat.period_blocks(parted, "2011-11", period).collect(),
+                     feat.period_blocks(flat, "2011-11", period).collect())
+    plan = lab.spend_labels(parted, "2011-11")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2011-12" in plan
+    assert parted.filter(F.col("year_month") == "2011-11").count() > 0
