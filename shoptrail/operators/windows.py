@@ -148,3 +148,22 @@ def blocked_row_number(df: DataFrame, keys: list[str], order: str, out: str = "p
     offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     return (local.join(offsets, [*keys, "_blk"])
             .select(*df.columns, (F.col("_off") + F.col("_rn") - 1).cast("long").alias(out)))
+
+
+def sorted_rank(df: DataFrame, group: list[str], order: str, out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """0-based rank of each row within its group by ``order`` (any sortable type, e.g.
+    strings), without sorting a group in one task: rows are range-partitioned on
+    (group, order) and materialised to the checkpoint folder (so partition ids are
+    stable), each partition ranks its rows locally, and a group's rows in earlier
+    partitions supply the offset from a small (partition, group) count table."""
+    from shoptrail.session import cut_lineage
+    spark = df.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    parts = cut_lineage(df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id()))
+    local = parts.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(order)))
+    counts = parts.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_pid", *group])
+            .select(*df.columns, (F.col("_off") + F.col("_lr") - 1).cast("long").alias(out)))

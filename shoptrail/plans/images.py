@@ -3,11 +3,12 @@ annotation tables (COCO layout): flattened index, class presence and box masks."
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.quantiles import value_ranks
+from shoptrail.operators.windows import sorted_rank
 from shoptrail.sources import tables as src
 
 SEG_CLASSES = 12
@@ -84,8 +85,7 @@ def oversample_classes(spark: SparkSession, folder: str, minimum: int | None = N
     rows = label_manifest(spark, folder).select("path", "class18")
     counts = rows.groupBy("class18").agg(F.count(F.lit(1)).alias("_n"))
     m = minimum if minimum is not None else (counts.agg(F.max("_n")).first()[0] or 0)
-    w = Window.partitionBy("class18").orderBy("path")
-    ranked = rows.withColumn("_r", F.row_number().over(w) - 1).join(bounded_broadcast(counts), "class18")
+    ranked = sorted_rank(rows, ["class18"], "path", "_r").join(bounded_broadcast(counts), "class18")
     reps = F.when(F.col("_n") >= F.lit(m), F.lit(1)).otherwise(
         F.floor(F.lit(m) / F.col("_n")) + (F.col("_r") < (F.lit(m) % F.col("_n"))).cast("int"))
     return ranked.select("path", "class18", F.explode(F.sequence(F.lit(0), reps.cast("int") - 1)).alias("copy")) \

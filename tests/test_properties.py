@@ -136,3 +136,23 @@ def test_two_month_pass_equals_separate_months(spark, small):
         one, _ = purchase.month_features(lines, month, periods)
         shared, _ = purchase.month_features(lines, month, periods, both)
         assert_same_rows(shared.collect(), one.collect())
+
+
+def test_sorted_rank_equals_row_number(spark, medium):
+    from pyspark.sql import Window
+
+    from shoptrail.operators.windows import sorted_rank
+    df = src.order_lines(spark, medium).select("product_id", "order_id", "row_seq")
+    got = sorted_rank(df, ["product_id"], "row_seq", "r", partitions=13)
+    want = df.withColumn("r", (F.row_number().over(Window.partitionBy("product_id").orderBy("row_seq")) - 1)
+                         .cast("long"))
+    assert_same_rows(got.collect(), want.collect())
+
+
+def test_oversampling_counts(spark, medium):
+    out = images.oversample_classes(spark, medium)
+    per = {r.class18: r["count"] for r in out.groupBy("class18").count().collect()}
+    assert len(set(per.values())) == 1
+    top = max(per.values())
+    copies = out.groupBy("path").count().collect()
+    assert max(r["count"] for r in copies) <= top
