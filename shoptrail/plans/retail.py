@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.calendar import (instant, lookback_bounds, month_key, parse_month,
+from shoptrail.functions.calendar import (add_months, instant, lookback_bounds, month_key, parse_month,
                                           shift_month)
 from shoptrail.operators import features as feat
 from shoptrail.operators import labels as lab
@@ -282,12 +282,16 @@ def activity_features(spark: SparkSession, folder: str, month: str = DEFAULT_MON
     return feat.activity_features(lines, month, months, lab.population(lines, month))
 
 
-ACTIVITY_FEATURES_SQL = """
+def _activity_sql(month: str) -> str:
+    """DuckDB statement of the activity features of one reference month."""
+    ref = parse_month(month)
+    lo = add_months(ref, -10)
+    return """
 with pop as (select distinct customer_id from order_lines
-             where customer_id is not null and order_date < timestamp '2011-11-01'),
+             where customer_id is not null and order_date < timestamp '{ref}'),
 act as (select customer_id, count(distinct date_trunc('month', order_date))::int as count_m,
                sum(total) as s
-        from order_lines where order_date >= timestamp '2011-01-01' and order_date < timestamp '2011-11-01'
+        from order_lines where order_date >= timestamp '{lo}' and order_date < timestamp '{ref}'
           and customer_id is not null group by customer_id),
 b as (select p.customer_id, coalesce(a.count_m, 0) as count_m, coalesce(a.s, 0.0) as sum_m,
              case when coalesce(a.count_m, 0) > 0 then a.s / a.count_m else 0.0 end as mean_m
@@ -303,6 +307,18 @@ select customer_id, count_m, sum_m, mean_m,
         when mean_m < 300 then 'hiigh' when mean_m < 325 then 'veeery high' when mean_m < 350 then 'very high'
         when mean_m < 500 then 'very hiigh' when mean_m < 1000 then 'super high' else 'epic high' end) as band_name
 from b
+""".format(ref=ref.isoformat(), lo=lo.isoformat())
+
+
+ACTIVITY_FEATURES_SQL = _activity_sql("2011-11")
+
+ENCODE_LABELS_SQL = f"""
+with a as (select '2011-11' as year_month, customer_id, band_name from ({_activity_sql("2011-11")})
+           union all
+           select '2011-12', customer_id, band_name from ({_activity_sql("2011-12")})),
+codes as (select band_name, (dense_rank() over (order by band_name) - 1)::int as band_code
+          from (select distinct band_name from a))
+select a.year_month, a.customer_id, a.band_name, codes.band_code from a join codes using (band_name)
 """
 
 
@@ -484,3 +500,20 @@ def information_value(spark: SparkSession, folder: str, month: str = DEFAULT_MON
     hi = F.coalesce(F.try_element_at("_edges", F.col("bin")), F.lit(inf))
     return scored.select("feature", F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"),
                          "rows", "bads", "woe", iv.alias("iv"))
+
+
+def _impute_constant_sql() -> str:
+    """DuckDB statement of the constant (-2) fill of the d30-14 block for 2011-11 and 2011-12."""
+    names = ", ".join(f"'{n}'" for n in feat.feature_names("d30_14"))
+    parts = []
+    for month, start, end in (("2011-11", "2011-10-02", "2011-10-18"), ("2011-12", "2011-11-01", "2011-11-17")):
+        parts.append(f"""
+select '{month}' as year_month, p.customer_id, n.feature, coalesce(f.value, -2.0) as value, f.value is null as imputed
+from (select distinct customer_id from order_lines
+      where customer_id is not null and order_date < timestamp '{month}-01') p
+cross join (select unnest([{names}]) as feature) n
+left join ({_period_features_sql(start, end, "d30_14")}) f on f.customer_id = p.customer_id and f.feature = n.feature""")
+    return "\nunion all\n".join(parts)
+
+
+IMPUTE_FEATURES_SQL = _impute_constant_sql()

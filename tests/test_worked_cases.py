@@ -157,3 +157,15 @@ def test_custom_statistic_joins_the_block(worked):
     rows = {r.customer_id: r for r in stats.collect()}
     assert rows[1].total_absmax == 40.0 and rows[3].total_absmax == 20.0
     assert len(stats.columns) == 2 + 160 + 1
+
+
+def test_fill_statistics_strategies(spark):
+    from shoptrail.operators.prep import fill_statistics
+    rows = [("f", 1.0), ("f", 2.0), ("f", 2.0), ("f", 5.0), ("f", None), ("g", 3.0), ("g", 1.0)]
+    df = spark.createDataFrame(rows, "feature string, value double")
+    def fills(strategy):
+        return {r.feature: r._fill for r in fill_statistics(df, strategy).collect()}
+    assert fills("mean") == {"f": 2.5, "g": 2.0}
+    assert fills("median") == {"f": 2.0, "g": 2.0}
+    assert fills("most_frequent") == {"f": 2.0, "g": 1.0}
+    assert fill_statistics(df, "constant") is None
