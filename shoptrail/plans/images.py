@@ -56,6 +56,25 @@ def label_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.filter(F.col("reason").isNull()).drop("reason")
 
 
+LABEL_MANIFEST_SQL = """
+with r as (select path, string_split(path, '/') as parts from (select distinct path from image_manifest)),
+s as (select path, parts[-1] as name, case when len(parts) >= 2 then parts[-2] end as folder from r),
+t as (select path, name, folder, string_split(folder, '_') as f,
+             case when name like '%incorrect%' then 1 when name like '%normal%' then 2
+                  when name like '%mask%' then 0 end as b
+      from s),
+u as (select *, case when regexp_matches(f[4], '^-?[0-9]+$') then f[4]::bigint end as age,
+             case when coalesce(f[2], '') like '%fe%' then 0 else 1 end as c from t),
+v as (select *, case when age between 0 and 29 then 0 when age between 30 and 59 then 1
+                     when age between 60 and 200 then 2 end as a from u)
+select path, b, c, a, 6 * b + 3 * c + a as class18,
+       [c, (b = 0)::int, (b = 1)::int, (b = 2)::int, (a = 0)::int, (a = 1)::int, (a = 2)::int] as multi_hot
+from v
+where not starts_with(name, '.') and b is not null and folder is not null and len(f) = 4
+  and age is not null and a is not null
+"""
+
+
 def manifest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest paths that cannot be labelled, with the reason."""
     labelled = path_labels(src.read_table(spark, folder, "image_manifest").select("path").distinct())
