@@ -90,9 +90,9 @@ def exceedance(lines: DataFrame, cuts: list[float]) -> DataFrame:
             .join(per_cut(monthly_customer_spend(lines), "spend", "customer_month_count"), "cut"))
 
 
-def distinct_positions(df: DataFrame, column: str) -> DataFrame:
+def distinct_positions(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Distinct non-null values with their 0-based ascending position, ranked without a
-    global single-task sort (see ``value_ranks``)."""
+    global single-task sort (see ``value_ranks``), and a one-row table with their count."""
     ids = df.select(F.lit(0).alias("_g"), column)
     counted = ids.filter(F.col(column).isNotNull()).select("_g", column).distinct().withColumn("_w", F.lit(1).cast("long"))
     ranked, stats = value_ranks(counted, ["_g"], column)

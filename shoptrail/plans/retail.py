@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import (add_months, instant, lookback_bounds, month_key, parse_month,
@@ -19,6 +19,9 @@ from shoptrail.operators import features as feat
 from shoptrail.operators import labels as lab
 from shoptrail.operators import lines as ln
 from shoptrail.operators.joins import bounded_broadcast
+from shoptrail.operators.metrics import roc_auc
+from shoptrail.operators.prep import encode_strings, impute_long
+from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.windows import line_diffs as _line_diffs
 from shoptrail.operators.windows import running_sums as _running_sums
 from shoptrail.sources import tables as src
@@ -348,7 +351,6 @@ from a
 def encode_labels(spark: SparkSession, folder: str, train_month: str = DEFAULT_MONTH,
                   test_month: str | None = None) -> DataFrame:
     """Integer codes of the band name, consistent across the training and test frames."""
-    from shoptrail.operators.prep import encode_strings
     test_month = test_month or shift_month(train_month, 1)
     lines = src.order_lines(spark, folder)
     frames = [feat.activity_features(lines, m, 10, lab.population(lines, m))
@@ -363,7 +365,6 @@ def impute_features(spark: SparkSession, folder: str, period: tuple[str, int, in
                     test_month: str | None = None, fill: float = -2.0) -> DataFrame:
     """Every population customer gets every period feature; gaps are filled with a
     constant or with statistics of the training month only."""
-    from shoptrail.operators.prep import impute_long
     test_month = test_month or shift_month(train_month, 1)
     lines = src.order_lines(spark, folder)
     label = f"{period[0]}{period[1]}_{period[2]}"
@@ -424,7 +425,6 @@ def submission_auc(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
     """Exact AUC of a per-customer score file against the month's spend labels, joined
     on customer id.  The stand-in score file is each labelled customer's net total in
     the month before (0 if none)."""
-    from shoptrail.operators.metrics import roc_auc
     lines = src.order_lines(spark, folder)
     labels = lab.spend_labels(lines, month, threshold)
     prev = ln.month_slice(lines, "in", shift_month(month, -1)).filter(F.col("customer_id").isNotNull()) \
@@ -464,8 +464,6 @@ def information_value(spark: SparkSession, folder: str, month: str = DEFAULT_MON
                       threshold: float = THRESHOLD) -> DataFrame:
     """Weight of evidence per decile bin and information value of candidate features
     (activity features and months over threshold) against the month's spend label."""
-    from pyspark.sql import Window
-    from shoptrail.operators.quantiles import exact_quantiles
     lines = src.order_lines(spark, folder)
     pop = lab.population(lines, month)
     labels = lab.spend_labels(lines, month, threshold).select("customer_id", "label")
