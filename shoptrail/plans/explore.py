@@ -200,6 +200,25 @@ def spend_histogram(spark: SparkSession, folder: str, month: str = "2011-10", bi
     return ex.histogram(both, "spend", bins, by=["cohort"]).select("cohort", "bin", "lo", "hi", "count")
 
 
+SPEND_HISTOGRAM_SQL = """
+with s as (select customer_id, sum(total) as v from order_lines
+           where customer_id is not null and order_date >= timestamp '2011-10-01' and order_date < timestamp '2011-11-01'
+           group by customer_id),
+lab as (select customer_id,
+               (coalesce(sum(total) filter (where order_date >= timestamp '2011-11-01'), 0.0) > 300)::int as label
+        from order_lines where customer_id is not null and order_date < timestamp '2011-12-01'
+        group by customer_id having min(order_date) < timestamp '2011-11-01'),
+mm as (select min(v) as mn, max(v) as mx, (max(v) - min(v)) / 20 as w from s),
+t as (select s.v, coalesce(lab.label::varchar, 'none') as cohort from s left join lab using (customer_id)),
+c as (select 'all' as cohort, v from t union all select cohort, v from t),
+b as (select cohort, mm.mn, mm.mx, mm.w,
+             case when mm.mx > mm.mn then least(20, floor((v - mm.mn) / mm.w)::int + 1) else 1 end as bin
+      from c, mm)
+select cohort, bin, mn + (bin - 1) * w as lo, case when mx > mn then mn + bin * w else mx end as hi, count(*) as count
+from b group by cohort, bin, mn, mx, w
+"""
+
+
 def exceedance_counts(spark: SparkSession, folder: str,
                       cuts: tuple[float, ...] = (0, 100, 300, 1000, 5000, 10000)) -> DataFrame:
     """Lines and customer-months strictly above each cut value."""

@@ -156,3 +156,37 @@ def test_oversampling_counts(spark, medium):
     top = max(per.values())
     copies = out.groupBy("path").count().collect()
     assert max(r["count"] for r in copies) <= top
+
+
+def test_approximate_distinct_counts_within_tolerance(spark, medium):
+    from shoptrail.plans import explore
+    from tests.conftest import duck
+    got = {r.year_month: r for r in explore.approx_monthly_distinct(spark, medium).collect()}
+    exact = duck(medium).execute(
+        "select strftime(order_date, '%Y-%m'), count(*), count(distinct customer_id), count(distinct product_id), "
+        "count(distinct order_id) from order_lines group by 1").fetchall()
+    for month, lines, cust, prod, orders in exact:
+        r = got[month]
+        assert r.lines == lines
+        for est, true in ((r.customers, cust), (r.products, prod), (r.orders, orders)):
+            assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
+
+
+def test_approximate_quantiles_rank_error(spark, medium):
+    from shoptrail.plans import explore
+    from tests.conftest import duck
+    rows = explore.approx_spend_quantiles(spark, medium).collect()
+    con = duck(medium)
+    for r in rows:
+        totals = sorted(v for (v,) in con.execute(
+            f"select total from order_lines where total is not null and strftime(order_date, '%Y-%m') = '{r.year_month}'"
+        ).fetchall())
+        n = len(totals)
+        assert r.lines == n
+        values = [r.p05, r.p25, r.p50, r.p75, r.p95]
+        assert values == sorted(values)
+        for q, v in zip([0.05, 0.25, 0.5, 0.75, 0.95], values):
+            assert v in totals
+            lo = totals.index(v)
+            hi = n - 1 - totals[::-1].index(v)
+            assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
