@@ -4,6 +4,7 @@ period-set blend, the submission file and the log ingest."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,16 +181,22 @@ def parameter_sweep(spark: SparkSession, folder: str, target_month: str = TARGET
     train_month = shift_month(target_month, -1)
     raw, names = raw_frames(lines, train_month, target_month, feat.DEFAULT_PERIODS)
     raw = cut_lineage(raw)
-    rows = []
+    settings = []
     for threshold in thresholds:
         labels = cut_lineage(lab.spend_labels(lines, train_month, threshold).select("customer_id", "label"))
-        for fill in fills:
-            fr = finish_frames(raw, names, labels, fill)
-            for k in fold_counts:
-                res = mdl.oof_predict(fr.train, fr.test, fr.feature_names, k, params)
-                rep = cut_lineage(mdl.fold_report(res.scores, fr.train).filter(F.col("kind") == "pooled"))
-                rows.append(rep.select(F.lit(float(fill)).alias("fill"), F.lit(float(threshold)).alias("threshold"),
-                                       F.lit(k).alias("folds"), "positives", "auc"))
+        settings += [(threshold, fill, k, labels) for fill in fills for k in fold_counts]
+
+    def run(setting):
+        threshold, fill, k, labels = setting
+        fr = finish_frames(raw, names, labels, fill)
+        res = mdl.oof_predict(fr.train, fr.test, fr.feature_names, k, params)
+        rep = cut_lineage(mdl.fold_report(res.scores, fr.train).filter(F.col("kind") == "pooled"))
+        return rep.select(F.lit(float(fill)).alias("fill"), F.lit(float(threshold)).alias("threshold"),
+                          F.lit(k).alias("folds"), "positives", "auc")
+
+    # Settings are independent; two run at once while each fits its folds concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(run, settings))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
