@@ -217,12 +217,15 @@ def period_model_blend(spark: SparkSession, folder: str, target_month: str = TAR
                        out_path: str | None = None) -> DataFrame:
     """Mean of the test probabilities of models on one-, two- and three-month period
     sets, with the pooled out-of-fold AUC of the mean oof scores; written as a header CSV."""
-    runs = []
-    labels = None
-    for width in (1, 2, 3):
+    def run(width: int):
         fr, res = _oof(spark, folder, target_month, k, consecutive_periods(width))
-        runs.append(cut_lineage(res.scores.select("frame", "customer_id", F.col("score").alias(f"s{width}"))))
-        labels = fr.train
+        return fr.train, cut_lineage(res.scores.select("frame", "customer_id", F.col("score").alias(f"s{width}")))
+
+    # The three period sets are independent runs; they are built and fitted concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(run, (1, 2, 3)))
+    labels = results[0][0]
+    runs = [r[1] for r in results]
     merged = runs[0].join(runs[1], ["frame", "customer_id"]).join(runs[2], ["frame", "customer_id"])
     mean = merged.select("frame", "customer_id", ((F.col("s1") + F.col("s2") + F.col("s3")) / 3.0).alias("score"))
     oof = mean.filter(F.col("frame") == "oof").join(labels.select("customer_id", "label"), "customer_id")
