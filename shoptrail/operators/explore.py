@@ -52,6 +52,15 @@ def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
         Window.orderBy(F.col(measure).desc(), F.col(key).asc())).cast("int"))
 
 
+def page(df: DataFrame, key: str, offset: int, n: int) -> DataFrame:
+    """Rows offset..offset+n-1 of ``df`` in ``key`` order with their 0-based position; a
+    bounded top-(offset + n) sort, then positions over at most n rows."""
+    ordered = df.orderBy(key)
+    sliced = ordered.offset(offset).limit(n) if offset else ordered.limit(n)
+    return sliced.select((F.row_number().over(Window.orderBy(key)) - 1 + F.lit(offset)).cast("long").alias("position"),
+                         *df.columns)
+
+
 def histogram(values: DataFrame, value: str, bins: int, by: list[str] | None = None) -> DataFrame:
     """Equal-width bins from the minimum to the maximum of ``value``: bin i (1..bins)
     holds lo <= v < hi, the maximum goes to the last bin, and a constant column goes to
@@ -137,5 +146,5 @@ def top_value(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 
-__all__ = ["monthly_customer_spend", "cluster_of_lines", "top_per_group", "top_k", "histogram",
+__all__ = ["monthly_customer_spend", "cluster_of_lines", "top_per_group", "top_k", "page", "histogram",
            "exceedance", "key_slices", "month_range", "month_calendar", "top_value"]

@@ -7,7 +7,7 @@ parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import epoch_seconds, month_key, shift_month
@@ -304,9 +304,7 @@ from order_lines group by 1
 def sorted_page(spark: SparkSession, folder: str, month: str = MONTH, offset: int = 0, n: int = 100) -> DataFrame:
     """Rows offset..offset+n-1 of the month's labels in customer order, with positions."""
     labels = lab.spend_labels(src.order_lines(spark, folder), month)
-    page = labels.orderBy("customer_id").offset(offset).limit(n) if offset else labels.orderBy("customer_id").limit(n)
-    return page.select((F.row_number().over(Window.orderBy("customer_id")) - 1 + F.lit(offset)).cast("long")
-                       .alias("position"), "customer_id", "total", "label")
+    return ex.page(labels, "customer_id", offset, n).select("position", "customer_id", "total", "label")
 
 
 SORTED_PAGE_SQL = """

@@ -169,3 +169,19 @@ def test_fill_statistics_strategies(spark):
     assert fills("median") == {"f": 2.0, "g": 2.0}
     assert fills("most_frequent") == {"f": 2.0, "g": 1.0}
     assert fill_statistics(df, "constant") is None
+
+
+def test_key_slices_with_uneven_count(spark):
+    from shoptrail.operators.explore import key_slices
+    df = spark.createDataFrame([(i,) for i in (5, 3, 9, 1, 7, 3, 11, 13)], "customer_id bigint")
+    got = sorted((r.slice, r.first_id, r.last_id, r.ids) for r in key_slices(df, "customer_id", 3).collect())
+    # 7 distinct ids; slice i holds positions floor(7 i / 3) .. floor(7 (i + 1) / 3) - 1
+    assert got == [(0, 1, 3, 2), (1, 5, 7, 2), (2, 9, 13, 3)]
+
+
+def test_sorted_page_offset(worked, spark):
+    from shoptrail.operators.explore import page
+    labels = lab.spend_labels(worked, "2011-11")
+    got = page(labels, "customer_id", 1, 5).collect()
+    assert [(r.position, r.customer_id) for r in got] == [(1, 2), (2, 3)]
+    assert page(labels, "customer_id", 5, 5).count() == 0
