@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -115,9 +116,15 @@ class WordEncoder:
         return b"".join(map(self.memo.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def _write_blocks(tokenizer_json, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
+        encode, end = word_encoder(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, ends, ids = [], [], bytearray()
 
