@@ -29,12 +29,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
 # 50 bands of 6 samples: a pair at the limit shares no band once in 18,000 times.
 BANDS, ROWS = 50, 6
-SKETCH_WORDS = 16
-# Similarity below which sketches rule a pair out, about five standard errors under the limit.
-SCREEN = 0.57
+# Samples that a sketch holds, those of the bands included, and its size.
+SAMPLES, SKETCH_WORDS = 600, 32
+# Similarity below which sketches rule a pair out, four standard errors under the limit.
+SCREEN = 0.66
 
 
-def most_differing_bits(similarity: float, samples: int = BANDS * ROWS, bits: int = 64 * SKETCH_WORDS) -> int:
+def most_differing_bits(similarity: float, samples: int = SAMPLES, bits: int = 64 * SKETCH_WORDS) -> int:
     """Expected number of differing sketch bits at a similarity."""
     flips = 2 * samples * (1 - similarity)
     return round(bits / 2 * (1 - (1 - 2 / bits) ** flips))
@@ -45,18 +46,18 @@ class Signatures:
 
     def __init__(self, seed: int = 1):
         random = np.random.default_rng(seed)
-        self.factors = random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
-        self.offsets = random.integers(0, 1 << 32, (BANDS * ROWS, 1), np.uint32)
-        self.salts = random.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
+        self.factors = random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32) | np.uint32(1)
+        self.offsets = random.integers(0, 1 << 32, (SAMPLES, 1), np.uint32)
+        self.salts = random.integers(0, 1 << 63, SAMPLES, np.uint64)
 
     def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         short = (hashes >> np.uint64(32)).astype(np.uint32)
-        samples = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
-        for k in range(0, len(short), 4096):
-            np.minimum(samples, (short[k:k + 4096] * self.factors + self.offsets).min(1), out=samples)
+        samples = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
+        for k in range(0, len(short), 512):
+            np.minimum(samples, (short[k:k + 512] * self.factors + self.offsets).min(1), out=samples)
         mixed = mix(samples + self.salts)
-        bands = mix(mixed.reshape(BANDS, ROWS).sum(1, dtype=np.uint64))
-        flips = np.bincount((mixed >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+        bands = mix(mixed[:BANDS * ROWS].reshape(BANDS, ROWS).sum(1, dtype=np.uint64))
+        flips = np.bincount((mixed % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
         sketch = np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view("<i8")
         return bands.view(np.int64), sketch
 
@@ -124,6 +125,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = (signed.join(classes.select("id"), signed.doc_id == F.col("id"), "left_semi")
               .filter("same is not null").dropDuplicates(["doc_id"]))
     sketches = firsts.select(F.col("doc_id").alias("id"), "sketch")
+    bands = firsts.select(F.col("doc_id").alias("id"), "bands", "sketch")
     banded = firsts.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("band", "value"))
     leaders = (banded.groupBy("band", "value").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("held"))
                .filter("held > 1").drop("held"))
@@ -146,17 +148,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .groupBy("band", "value").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
                                              F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1").drop("parts"))
-    mixed = written(placed.join(largest, ["band", "value"]).join(sketches, "id"), "mixed")
+    mixed = written(placed.join(largest, ["band", "value"]).join(bands, "id"), "mixed")
+    # Pairs count in the first band that they share, so that none comes up twice.
+    shared = F.zip_with("x.bands", "y.bands", lambda a, b: a == b)
     x, y = mixed.filter("component != largest").alias("x"), mixed.alias("y")
     more_pairs = (
         x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value"))
                & (F.col("x.component") != F.col("y.component"))
                & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") > F.col("y.id")))
                & (F.col("x.id") != F.col("x.leader")) & (F.col("y.id") != F.col("x.leader"))
-               & (_differing_bits(F.col("x.sketch"), F.col("y.sketch")) <= close))
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+               & (_differing_bits(F.col("x.sketch"), F.col("y.sketch")) <= close)
+               & (F.array_position(shared, F.lit(True)) == F.col("x.band") + 1))
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
     )
-    joined = components(links.union(confirmed(more_pairs, texts)))
+    joined = components(links.union(written(confirmed(more_pairs, texts), "links")))
 
     members = (classes.join(joined, classes.id == joined.node, "left")
                .select("same", F.coalesce("component", "id").alias("component")))
