@@ -21,7 +21,7 @@ def spark():
                             extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoptrail-test-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-test-", dir="/tmp"))
     yield session
 
 
