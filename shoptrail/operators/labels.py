@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import add_months, instant, parse_month
+from shoptrail.functions.money import money_sum
 from shoptrail.operators.lines import month_prune
 
 
@@ -26,7 +27,7 @@ def _month_spend(lines: DataFrame, month: str, population_end) -> DataFrame:
             .filter(F.col("customer_id").isNotNull() & (F.col("order_date") < population_end))
             .groupBy("customer_id")
             .agg(F.min("order_date").alias("_first"),
-                 F.coalesce(F.sum(F.when(in_month, F.col("total"))), F.lit(0.0)).alias("_spend")))
+                 F.coalesce(money_sum(F.when(in_month, F.col("total"))), F.lit(0.0)).alias("_spend")))
 
 
 def spend_labels(lines: DataFrame, month: str, threshold: float = 300.0) -> DataFrame:

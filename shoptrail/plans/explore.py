@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import epoch_seconds, month_key, shift_month
+from shoptrail.functions.money import money_sum
 from shoptrail.functions.products import base_product
 from shoptrail.operators import explore as ex
 from shoptrail.operators import labels as lab
@@ -246,17 +247,17 @@ def negative_revenue_groups(spark: SparkSession, folder: str) -> DataFrame:
              .unionByName(lines.select(F.lit("month").alias("dimension"), month_key("order_date").alias("group_key"),
                                        "total")))
     return (keyed.groupBy("dimension", "group_key")
-            .agg(F.sum("total").alias("net"), F.count(F.lit(1)).alias("lines"))
+            .agg(money_sum("total").alias("net"), F.count(F.lit(1)).alias("lines"))
             .filter(F.col("net") < 0))
 
 
 NEGATIVE_REVENUE_GROUPS_SQL = """
 select * from (
-  select 'product' as dimension, product_id as group_key, sum(total) as net, count(*) as lines from order_lines group by all
+  select 'product' as dimension, product_id as group_key, sum(total::decimal(18,2))::double as net, count(*) as lines from order_lines group by all
   union all
-  select 'customer', customer_id::varchar, sum(total), count(*) from order_lines where customer_id is not null group by all
+  select 'customer', customer_id::varchar, sum(total::decimal(18,2))::double, count(*) from order_lines where customer_id is not null group by all
   union all
-  select 'month', strftime(order_date, '%Y-%m'), sum(total), count(*) from order_lines group by all
+  select 'month', strftime(order_date, '%Y-%m'), sum(total::decimal(18,2))::double, count(*) from order_lines group by all
 ) where net < 0
 """
 
@@ -391,7 +392,7 @@ def cohort_overlap(spark: SparkSession, folder: str, limit: float = 1000.0, run:
     lo, hi = ex.month_range(lines)
     heavy = (lines.filter(F.col("customer_id").isNotNull())
              .groupBy("customer_id", F.trunc(F.to_date("order_date"), "month").alias("_m"))
-             .agg(F.sum("total").alias("_s")).filter(F.col("_s") > F.lit(float(limit))))
+             .agg(money_sum("total").alias("_s")).filter(F.col("_s") > F.lit(float(limit))))
     # Each heavy month counts toward the runs that contain it: run starts m-run+1..m.
     starts = heavy.select("customer_id", "_m", F.explode(F.sequence(F.lit(0), F.lit(run - 1))).alias("_k")) \
         .select("customer_id", "_m", F.add_months("_m", -F.col("_k")).alias("_s0"))
@@ -531,7 +532,7 @@ def cluster_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     lines = src.order_lines(spark, folder)
     cl = ex.cluster_of_lines(lines, src.product_clusters(spark, folder), src.service_codes(spark, folder))
     return (cl.groupBy("cluster_id", month_key("order_date").alias("year_month"))
-            .agg(F.sum("total").alias("revenue"), F.sum("quantity").alias("quantity"),
+            .agg(money_sum("total").alias("revenue"), F.sum("quantity").alias("quantity"),
                  F.count(F.lit(1)).alias("lines"))
             .withColumn("negative", F.col("revenue") < 0))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import (add_months, instant, lookback_bounds, month_key, parse_month,
                                           shift_month)
+from shoptrail.functions.money import money_sum
 from shoptrail.operators import features as feat
 from shoptrail.operators import labels as lab
 from shoptrail.operators import lines as ln
@@ -154,7 +155,7 @@ group by s.product_id, s.position
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of customers whose lifetime net spend is negative, with that net spend."""
     lines = src.order_lines(spark, folder).filter(F.col("customer_id").isNotNull())
-    net = lines.groupBy("customer_id").agg(F.sum("total").alias("net_total")) \
+    net = lines.groupBy("customer_id").agg(money_sum("total").alias("net_total")) \
         .filter(F.col("net_total") < 0)
     return lines.join(net, "customer_id").select(
         "row_seq", "customer_id", "order_id", "product_id", "quantity", "total", "order_date",

@@ -127,7 +127,7 @@ def combine_attributes(scores: DataFrame, split: str) -> DataFrame:
         F.max(F.when(F.col("task") == "gender", F.col("pred"))).alias("c"),
         F.max(F.when(F.col("task") == "age", F.col("pred"))).alias("a"))
     items = df.select("item_id").distinct()
-    coarse = F.when(F.col("a") < 3, 0).when(F.col("a") < 9, 1).otherwise(2)
+    coarse = F.when(F.col("a") < 3, 0).when(F.col("a") < 9, 1).when(F.col("a") >= 9, 2)
     return items.join(wide, "item_id", "left").select(
         "item_id", (F.lit(6) * F.col("b") + F.lit(3) * F.col("c") + coarse).cast("int").alias("ans"))
 

@@ -185,3 +185,20 @@ def test_sorted_page_offset(worked, spark):
     got = page(labels, "customer_id", 1, 5).collect()
     assert [(r.position, r.customer_id) for r in got] == [(1, 2), (2, 3)]
     assert page(labels, "customer_id", 5, 5).count() == 0
+
+
+def test_money_that_cancels_out_is_not_negative(spark):
+    from shoptrail.functions.money import money_sum
+
+    rows = spark.createDataFrame([(x,) for x in (0.1, 0.2, 0.3, -0.6, 300.1, -0.1)], "total double")
+    assert rows.agg(money_sum("total")).first()[0] == 300.0
+
+
+def test_attributes_without_an_age_prediction_give_no_answer(spark):
+    from shoptrail.plans.scores import combine_attributes
+
+    rows = [(1, "mask", [0.0, 1.0, 0.0]), (1, "gender", [1.0, 0.0]), (1, "age", [float("nan")] * 10),
+            (2, "mask", [0.0, 1.0, 0.0]), (2, "gender", [1.0, 0.0]), (2, "age", [0.0] * 9 + [1.0])]
+    scores = spark.createDataFrame([(i, t, "m", "test", v) for i, t, v in rows],
+                                   "item_id long, task string, model string, split string, logits array<double>")
+    assert dict(combine_attributes(scores, "test").collect()) == {1: None, 2: 8}
