@@ -13,8 +13,10 @@ and ``block`` number it, ``shard_start`` counts the ids before it in its shard,
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,8 +32,15 @@ from shoptrail.session import scratch_path
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
 RANK_BYTES = 64
-# Encoded words that a process remembers; then those not met again make room.
+# Encoded words that a process remembers, and as many pieces of words.
 MEMO_WORDS = 400_000
+# Letters with one code point in every normal form, and the edges between them and ASCII
+# characters that are neither letter nor apostrophe.
+_LETTER, _OTHER = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-@\\[-`{-~"
+LETTERS = re.compile(f"[{_LETTER}]+")
+EDGES = re.compile(f"(?<=[{_LETTER}])(?=[{_OTHER}])|(?<=[{_OTHER}])(?=[{_LETTER}])")
+# Shows whether a tokenizer gives the same ids word by word.
+PROBE = "The  Élan of it's (Part-12) x2, isn't\nÀ la carte: re-do ,'so' THEY'LL... <b>A</b> e\u0301t"
 
 TABLE = ("shard int, block int, shard_start long, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
          "levels array<struct<codes:binary,more:binary,ranks:binary>>")
@@ -78,42 +87,70 @@ def id_at(levels: list[dict[str, bytes]], position: int) -> int:
     return value
 
 
+class Memo(dict):
+    """Values of a function by its argument; once full, those not asked for again make room."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute, self.before = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= MEMO_WORDS:
+            self.before = dict(self)
+            self.clear()
+        value = self.before.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
+        return value
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes texts word by word and remembers the words, and their pieces: runs of
+    letters and of other characters.
 
-    For tokenizers that never join characters across a space, so that the ids of a text
-    are those of its words in order.  New words go through the tokenizer as one text.
+    This needs a tokenizer that lower-cases, drops white space and never joins letters
+    to other characters, bar an apostrophe.  With any other, whole texts are encoded.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memo: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4").tobytes()
-        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
-        cuts = np.searchsorted([start for start, _ in coded.offsets], begins).tolist()
-        for word, start, end in zip(words, cuts, cuts[1:]):
-            self.memo[word] = ids[4 * start:4 * end]
+        self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile("|".join(re.escape(token.content) for token in added) or "(?!)")
+        self.pieces, self.words = Memo(self._piece), Memo(self._word)
+        self.by_word = self._of_words(PROBE) == self._whole(PROBE)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if not LETTERS.fullmatch(piece):
+            return self._whole(piece)
+        piece = piece.lower()
+        known = piece if piece.isascii() else self.as_bytes(piece)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(known)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if not word.isalpha() and self.special.search(word):
+            return self._whole(word)
+        if word.isascii():
+            word = word.lower()
+            if word.isalpha():
+                return self.pieces[word]
+        return b"".join([self.pieces[piece] for piece in EDGES.split(word)])
+
+    def _of_words(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.memo)
-        if new:
-            if len(self.memo) > MEMO_WORDS:
-                self.before, self.memo = self.memo, {}
-                new = set(words)
-            known = {word: self.before[word] for word in new if word in self.before}
-            self.memo.update(known)
-            if len(known) < len(new):
-                self._learn(list(new.difference(known)))
-        return b"".join(map(self.memo.__getitem__, words))
+        return self._of_words(text) if self.by_word else self._whole(text)
 
 
 @lru_cache(maxsize=1)

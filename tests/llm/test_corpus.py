@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,6 +114,18 @@ def test_token_table_equals_the_tokenizer(spark):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_equals_the_tokenizer_on_any_text(name, monkeypatch):
+    monkeypatch.setattr(token_codes, "MEMO_WORDS", 500)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encode = token_codes.WordEncoder(Path(path).read_text())
+    parts = [*"aZé's,.<|> \n\t\u0301\u0338\u0130\u03a3\u00df\u2260\u066312\x1c\u00a0\u212b\u00aa=-", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+    random.seed(1)
+    for _ in range(5000):
+        text = "".join(random.choices(parts, k=random.randint(0, 14)))
+        assert encode(text) == np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>
       <div class="ad">Buy</div><article><h1>A &amp; B</h1><p><b>One<br>two<p>Three&nbsp; four</article>
