@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                & (F.array_position(shared, F.lit(True)) == F.col("x.band") + 1))
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
     )
-    joined = components(links.union(written(confirmed(more_pairs, texts), "links")))
+    joined = components(joined.toDF("a", "b").union(written(confirmed(more_pairs, texts), "links")))
 
     members = (classes.join(joined, classes.id == joined.node, "left")
                .select("same", F.coalesce("component", "id").alias("component")))
