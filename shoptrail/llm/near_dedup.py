@@ -33,6 +33,8 @@ BANDS, ROWS = 50, 6
 SAMPLES, SKETCH_WORDS = 600, 32
 # Similarity below which sketches rule a pair out, four standard errors under the limit.
 SCREEN = 0.66
+# Shingles that a task remembers while it compares full sets, 8 bytes each.
+REMEMBERED = 4_000_000
 
 
 def most_differing_bits(similarity: float, samples: int = SAMPLES, bits: int = 64 * SKETCH_WORDS) -> int:
@@ -83,14 +85,25 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets are similar enough; pairs with the same ``b`` come together."""
-    last, theirs = None, None
+    """Pairs whose full sets are similar enough.  Texts come up in many pairs of a task,
+    so their sets are remembered until these fill the memory set aside for them."""
+    known, held = {}, 0
+
+    def hashes(doc_id: int, text: pa.Scalar) -> np.ndarray:
+        nonlocal held
+        if doc_id not in known:
+            if held > REMEMBERED:
+                known.clear()
+                held = 0
+            known[doc_id] = shingles(text.as_py(), SHINGLE_WORDS)
+            held += len(known[doc_id])
+        return known[doc_id]
+
     for batch in batches:
         linked = []
-        for b, text_a, text_b in zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")):
-            if b != last:
-                last, theirs = b, shingles(text_b.as_py(), SHINGLE_WORDS)
-            own = shingles(text_a.as_py(), SHINGLE_WORDS)
+        for a, b, text_a, text_b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(),
+                                        batch.column("text_a"), batch.column("text_b")):
+            own, theirs = hashes(a, text_a), hashes(b, text_b)
             shared = len(np.intersect1d(own, theirs, assume_unique=True))
             linked.append(100 * shared >= SIMILARITY * (len(own) + len(theirs) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
