@@ -3,7 +3,9 @@
 Documents with the same set of shingles form a class.  Every class gets a MinHash
 sample, cut into bands, and an odd sketch: a bitmap in which every sampled value flips
 one bit.  The bits in which two sketches differ tell how many samples differ, which is
-precise where similarities are high.  Classes that share a band are compared in two
+precise where similarities are high.  A second bitmap, in which every shingle of the set
+flips one bit, rules out pairs of short texts exactly: sets differ in at least as many
+shingles as their bitmaps in bits.  Classes that share a band are compared in two
 steps that never list all pairs of a band:
 
 1. every class with the first class of its band, which joins groups of copies;
@@ -44,7 +46,8 @@ def most_differing_bits(similarity: float, samples: int = SAMPLES, bits: int = 6
 
 
 class Signatures:
-    """MinHash bands and odd sketches under fixed random functions."""
+    """MinHash bands and sketches under fixed random functions.  A sketch holds the bitmap
+    of the samples, that of the whole set, and the size of the set."""
 
     def __init__(self, seed: int = 1):
         random = np.random.default_rng(seed)
@@ -60,7 +63,9 @@ class Signatures:
         mixed = mix(samples + self.salts)
         bands = mix(mixed[:BANDS * ROWS].reshape(BANDS, ROWS).sum(1, dtype=np.uint64))
         flips = np.bincount((mixed % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
-        sketch = np.packbits(flips.astype(np.uint8) & 1, bitorder="little").view("<i8")
+        every = np.bincount((hashes % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+        bits = np.concatenate([flips, every]).astype(np.uint8) & 1
+        sketch = np.append(np.packbits(bits, bitorder="little").view("<i8"), len(hashes))
         return bands.view(np.int64), sketch
 
 
@@ -109,8 +114,14 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _differing_bits(x: Column, y: Column) -> Column:
-    return sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(SKETCH_WORDS)), F.lit(0))
+def _may_link(x: Column, y: Column) -> Column:
+    """Whether two sketches leave open that their sets are similar enough."""
+    def differing(first: int) -> Column:
+        return sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(first, first + SKETCH_WORDS)), F.lit(0))
+
+    sizes = x[2 * SKETCH_WORDS] + y[2 * SKETCH_WORDS]
+    return (((100 + SIMILARITY) * differing(SKETCH_WORDS) <= (100 - SIMILARITY) * sizes)
+            & (differing(0) <= most_differing_bits(SCREEN)))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,11 +155,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .filter("held > 1").drop("held"))
     banded = written(banded.join(leaders, ["band", "value"]), "bands")
 
-    close = F.lit(most_differing_bits(SCREEN))
     first_pairs = (
         banded.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
         .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .filter(_differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= close).select("a", "b")
+        .filter(_may_link(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
     )
     texts = written(docs.join(banded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id"]), "texts")
@@ -170,7 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                & (F.col("x.component") != F.col("y.component"))
                & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") > F.col("y.id")))
                & (F.col("x.id") != F.col("x.leader")) & (F.col("y.id") != F.col("x.leader"))
-               & (_differing_bits(F.col("x.sketch"), F.col("y.sketch")) <= close)
+               & _may_link(F.col("x.sketch"), F.col("y.sketch"))
                & (F.array_position(shared, F.lit(True)) == F.col("x.band") + 1))
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
     )
