@@ -215,6 +215,21 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_sketches_keep_similar_sets_and_rule_out_others(spark):
+    random_sets, sign = np.random.default_rng(3), near_dedup.Signatures()
+    rows = []
+    for size in [8, 80, 150, 800, 6000] * 20:
+        for percent in (75, 60):
+            shared = -(-size * percent // 100)
+            hashes = random_sets.integers(0, 1 << 63, size, np.uint64)
+            x, y = hashes[:shared + (size - shared) // 2], np.append(hashes[:shared], hashes[shared + (size - shared) // 2:])
+            rows.append((size, percent == 75, sign(x)[1].tolist(), sign(y)[1].tolist()))
+    got = spark.createDataFrame(rows, "size long, similar boolean, x array<long>, y array<long>").select(
+        "size", "similar", near_dedup._may_link(F.col("x"), F.col("y")).alias("open")).collect()
+    assert all(r.open for r in got if r.similar)
+    assert not any(r.open for r in got if not r.similar and r.size in (80, 150))
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(300, 200)]
     got = dict(components.components(spark.createDataFrame(links, "a long, b long")).collect())
