@@ -177,8 +177,7 @@ def parameter_sweep(spark: SparkSession, folder: str, target_month: str = TARGET
     """Pooled out-of-fold AUC of the purchase model for every fill, threshold and fold
     count.  The period blocks do not depend on the grid, so they are built and
     checkpointed once; each setting only relabels, refills and refits.  ``params`` holds
-    for all settings; by default each model has five rounds at most."""
-    params = params or mdl.BoostParams(max_iter=5)
+    for all settings."""
     lines = src.order_lines(spark, folder)
     train_month = shift_month(target_month, -1)
     raw, names = raw_frames(lines, train_month, target_month, feat.DEFAULT_PERIODS)
