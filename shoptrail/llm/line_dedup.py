@@ -1,10 +1,9 @@
 """Removal of passages, runs of whole lines, that already stand earlier in the corpus.
 
-Winnowing over line hashes: from every line a shingle reaches over the next lines until
-it holds enough words, and among the shingles that begin within a short window the one
-with the smallest hash is a fingerprint.  Any shared run longer than shingle and window
-together is thus certain to share a fingerprint.  A fingerprint that occurs earlier is
-extended line by line both ways, and the run it finds is deleted.
+From every line a shingle reaches over the next lines until it holds enough words, and
+another over the lines before.  A shingle that also stands earlier is deleted.  Each
+line of a repeated run of that many words lies in such a shingle within the run, so the
+whole run goes, also where its parts stand in different places still earlier.
 """
 
 from __future__ import annotations
@@ -15,12 +14,8 @@ from pyspark.sql.window import Window
 
 from shoptrail.session import cut_lineage
 
-# Words in a shingle, and words over which the smallest shingle is chosen: every
-# repeated run of SHINGLE + WINDOW - 1 = 50 words in whole lines is found.
+# Words in a shingle: every repeated run of as many words in whole lines is found.
 SHINGLE = 40
-WINDOW = 11
-# Lines are looked up in blocks of this many, each with as many more on both sides.
-BLOCK = 64
 
 
 def _lines(text: Column) -> Column:
@@ -31,66 +26,43 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     """Runs of lines that occur earlier: ``key``, ``first``, ``last`` (line numbers from 0).
 
     ``lines`` has one row per document: ``key`` (unique), ``doc_id``, ``hashes`` and
-    ``words``, both by line.  Earlier means a smaller (doc_id, key, line number).
+    ``words``, both by line.  Earlier means a smaller (doc_id, key, line number).  Runs
+    can overlap.
     """
     one = lines.select("key", "doc_id", F.posexplode(F.arrays_zip("hashes", "words")).alias("line", "of"))
     one = one.select("key", "doc_id", "line", "of.hashes", F.greatest("of.words", F.lit(1)).cast("long").alias("words"))
-    in_order = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    one = one.withColumn("start", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-    by_start = Window.partitionBy("key").orderBy("start")
-    reach = by_start.rangeBetween(0, SHINGLE - 1)
-    near = by_start.rangeBetween(0, WINDOW - 1)
-    fingerprints = (
-        one.withColumn("shingle", F.when(F.sum("words").over(reach) >= SHINGLE,
-                                         F.xxhash64(F.collect_list("hashes").over(reach))))
-        .withColumn("least", F.min(F.when(F.col("shingle").isNotNull(), F.struct("shingle", "line"))).over(near))
-        .filter(F.col("least").isNotNull())
-        .select("key", "doc_id", "least.shingle", "least.line").distinct()
+    in_order = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    one = one.withColumn("end", F.sum("words").over(in_order)).withColumn("start", F.col("end") - F.col("words"))
+    ahead = Window.partitionBy("key").orderBy("start").rangeBetween(0, SHINGLE - 1)
+    behind = Window.partitionBy("key").orderBy("end").rangeBetween(1 - SHINGLE, 0)
+
+    def shingle(over: Window, enough: Column) -> Column:
+        return F.when(enough, F.struct(F.xxhash64(F.collect_list("hashes").over(over)).alias("shingle"),
+                                       F.min("line").over(over).alias("first"), F.max("line").over(over).alias("last")))
+
+    # Where the lines before this one are too few words without it, the shingle
+    # behind is also the one ahead of its first line.
+    shingles = (
+        one.select("key", "doc_id", F.array(
+            shingle(ahead, F.sum("words").over(ahead) >= SHINGLE),
+            shingle(behind, F.sum("words").over(behind) - F.col("words") >= SHINGLE)).alias("found"))
+        .select("key", "doc_id", F.explode(F.array_compact("found")).alias("found"))
+        .select("key", "doc_id", "found.*")
     )
-    earliest = (fingerprints.groupBy("shingle")
-                .agg(F.min(F.struct("doc_id", "key", "line")).alias("source"), F.count(F.lit(1)).alias("places"))
+    earliest = (shingles.groupBy("shingle")
+                .agg(F.min(F.struct("doc_id", "key", "first")).alias("source"), F.count(F.lit(1)).alias("places"))
                 .filter("places > 1").select("shingle", "source"))
-    links = (fingerprints.join(earliest, "shingle")
-             .filter((F.col("key") != F.col("source.key")) | (F.col("line") != F.col("source.line")))
-             .select("key", "line", F.col("source.key").alias("source_key"), F.col("source.line").alias("source_line")))
-
-    blocks = (
-        lines.select("key", "hashes", F.explode(F.sequence(
-            F.lit(0), F.floor((F.size("hashes") - 1) / BLOCK).cast("int"))).alias("block"))
-        .withColumn("begin", F.greatest(F.col("block") * BLOCK - BLOCK, F.lit(0)))
-        .select("key", "block", "begin", F.slice("hashes", F.col("begin") + 1, F.lit(3 * BLOCK)).alias("around"))
-    )
-    here = blocks.select("key", "block", F.col("begin").alias("begin"), F.col("around").alias("around"))
-    there = blocks.select(F.col("key").alias("source_key"), F.col("block").alias("source_block"),
-                          F.col("begin").alias("source_begin"), F.col("around").alias("source_around"))
-    pairs = (
-        links.withColumn("block", F.floor(F.col("line") / BLOCK).cast("int"))
-        .withColumn("source_block", F.floor(F.col("source_line") / BLOCK).cast("int"))
-        .join(here, ["key", "block"]).join(there, ["source_key", "source_block"])
-        .withColumn("at", F.col("line") - F.col("begin") + 1)
-        .withColumn("source_at", F.col("source_line") - F.col("source_begin") + 1)
-    )
-
-    def alike(step: int, room: Column) -> Column:
-        """How many lines in a row are equal from the fingerprint on, itself included."""
-        equal = F.transform(F.sequence(F.lit(0), room - 1), lambda k:
-                            F.element_at("around", (F.col("at") + k * step).cast("int"))
-                            == F.element_at("source_around", (F.col("source_at") + k * step).cast("int")))
-        stop = F.array_position(equal, F.lit(False))
-        return F.when(stop > 0, stop - 1).otherwise(room)
-
-    down = F.least(F.size("around") - F.col("at") + 1, F.size("source_around") - F.col("source_at") + 1)
-    up = F.least("at", "source_at")
-    return pairs.select("key", (F.col("line") - alike(-1, up) + 1).cast("int").alias("first"),
-                        (F.col("line") + alike(1, down) - 1).cast("int").alias("last"))
+    return (shingles.drop("doc_id").join(earliest, "shingle")
+            .filter((F.col("key") != F.col("source.key")) | (F.col("first") != F.col("source.first")))
+            .select("key", "first", "last"))
 
 
 def remove_repeated_runs(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without
     the lines of runs that stand earlier in the corpus.
 
-    The first place of a passage, by document id and then line, keeps it.  Runs shorter
-    than about 50 words stay, such as headings and licence lines.  Null texts stay null.
+    The first place of a passage, by document id and then line, keeps it.  Runs of
+    fewer than 40 words stay, such as headings and licence lines.  Null texts stay null.
     Rows repeated with the same id and text count as one document, and each gets the
     same result; a null id comes before all others.
     """

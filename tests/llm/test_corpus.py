@@ -177,6 +177,14 @@ def test_repeated_passages_go_after_their_first_place(spark):
     assert got[3].text == prose(14, 45) and got[4].text == prose(15, 60)
 
 
+def test_passage_goes_whole_where_its_start_stands_still_earlier(spark):
+    long = prose(20, 60)
+    texts = [(1, long), (2, f"{prose(30, 50)}\n{long}\nshort end"), (3, f"{long}\nshort end\n{prose(31, 50)}")]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_runs(documents(spark, texts)).collect()}
+    assert [got[i].n_removed for i in (1, 2, 3)] == [0, 1, 2]
+    assert got[2].text == f"{prose(30, 50)}\nshort end" and got[3].text == prose(31, 50)
+
+
 def test_personal_data(spark):
     texts = [(i, f"{prose(i, 12)} token = \"{hashlib.sha1(b'%d' % i).hexdigest()}\" {prose(i, 9)} {'ab' * 9}") for i in range(60)]
     texts += [(100, "é a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1 x 4111-1111 11111111, +1 (2) 345-6789) x 4111111111111112")]
