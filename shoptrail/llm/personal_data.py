@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, card and phone numbers have a format that a pattern and
 a check can settle.  Keys, tokens and passwords do not.  For these, generators propose
 every string that could be one, overlaps included, and boosted trees judge each by its
-form and by the characters around it.  The trees learn from a sample in which words such
-as "token" or "password" in front of a string tell what it is; the words themselves are
-no feature, so secrets without them are found too.  The threshold is the lowest one at
-which nearly all that is selected in held-back documents has such a word.  The fitted
+form and by the characters around it.  The trees learn from words such as "token" or
+"password" in front of a string, which tell what it is; the words themselves are no
+feature, so secrets without them are found too.  All documents are searched for such
+words, however rare, and the trees see a sample of those that have one and of the rest.
+The threshold is the lowest one at which nearly all that is selected in all held-back
+documents has such a word.  The fitted
 trees become a column expression, and every document is searched in one pass over its row.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -29,8 +32,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 QUOTED = r"(?<=[=:]\x20?[\"'])[^\"'\s]{8,200}+(?=[\"'])"
 CUE = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|credential)s?[\s=:\"']{1,6}$"
+# Where a text has no such place, none of its candidates follows a cue word.
+CUED = CUE.removesuffix("$") + r"[^\"'\s]{8}"
 AROUND = 24
 
+# Documents to learn from, half of them with a candidate after a cue word.
 SAMPLE_DOCS = 6000
 TREES, DEPTH = 12, 3
 PRECISION = 0.95
@@ -113,39 +119,53 @@ def _score(node, features: Column) -> Column:
         _score(node.rightChild(), features))
 
 
+def _follows_cue(text: Column, span: Column) -> Column:
+    start = span["start"].cast("int")
+    return F.substring(text, F.greatest(start - AROUND + 1, F.lit(1)), F.least(start, F.lit(AROUND))).rlike(CUE)
+
+
+def _judged(text: Column) -> Column:
+    """Features of every candidate and whether it follows a cue word."""
+    return F.transform(candidates(text), lambda s: F.struct(
+        F.array(*form(text, s)).alias("form"), _follows_cue(text, s).cast("double").alias("label")))
+
+
 def train_secrets(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, precision: float = PRECISION):
-    """Boosted trees and their threshold from about ``sample_docs`` documents, as a function
-    from features to "is a secret"; None where the sample has no cue words to learn from."""
-    share = min(1.0, sample_docs / max(docs.count(), 1))
+    """Boosted trees and their threshold, as a function from features to "is a secret".
+
+    The trees learn from about ``sample_docs`` documents, the threshold comes from all
+    held-back ones; None where no cue words are there to learn from."""
     text = F.col("text")
-    sample = (
-        docs.select("text", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)).alias("draw"))
-        .filter((F.col("draw") < int(share * (1 << 20)) + 1) & text.isNotNull())
-        .select("text", (F.xxhash64("text") % 3 == 0).alias("back"), F.explode(candidates(text)).alias("span"))
-    )
-    start = F.col("span.start").cast("int")
-    context = F.substring(text, F.greatest(start - AROUND + 1, F.lit(1)), F.least(start, F.lit(AROUND)))
-    sample = sample.select("back", F.array(*form(text, F.col("span"))).alias("form"),
-                           context.rlike(CUE).cast("double").alias("label")).cache()
-    seen = {(r.back, r.label) for r in sample.groupBy("back", "label").count().collect()}
-    if not {(False, 0.0), (False, 1.0), (True, 1.0)} <= seen:
-        sample.unpersist()
+    docs = docs.filter(text.isNotNull()).select(
+        "text", (F.xxhash64("text") % 3 == 0).alias("back"), F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)).alias("draw"))
+    below = lambda rows: int(min(1.0, sample_docs / 2 / max(rows, 1)) * (1 << 20)) + 1
+    learn = docs.filter(~F.col("back"))
+    cued = text.rlike(CUED)
+    drawn = F.col("draw") < below(learn.count())
+    found = (learn.filter(cued | drawn).select("draw", drawn.alias("drawn"), _judged(text).alias("judged"))
+             .withColumn("cued", F.exists("judged", lambda c: c["label"] == 1)).filter("cued or drawn")
+             .persist(StorageLevel.DISK_ONLY))
+    sample = (found.filter(F.when(F.col("cued"), F.col("draw") < below(found.filter("cued").count())).otherwise(F.col("drawn")))
+              .select(F.explode("judged").alias("of")).select("of.*"))
+    if {r.label for r in sample.select("label").distinct().collect()} != {0.0, 1.0}:
+        found.unpersist()
         return None
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, featuresCol="x", labelCol="label").fit(
-        sample.filter(~F.col("back")).select(array_to_vector("form").alias("x"), "label"))
+        sample.select(array_to_vector("form").alias("x"), "label"))
+    found.unpersist()
 
     def margin(features: Column) -> Column:
         return reduce(lambda a, b: a + b, (_score(tree._java_obj.rootNode(), features) * float(weight)
                                            for tree, weight in zip(model.trees, model.treeWeights)))
 
-    steps = (sample.filter("back").groupBy(F.round(margin(F.col("form")), 2).alias("at"))
+    held_back = docs.filter("back").select(F.explode(_judged(text)).alias("of")).select("of.*")
+    steps = (held_back.groupBy(F.round(margin(F.col("form")), 2).alias("at"))
              .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("at")).collect())
-    sample.unpersist()
     right = total = 0
     threshold = None
     for step in steps:
         right, total = right + step["right"], total + step["all"]
-        if right >= precision * total:
+        if right and right >= precision * total:
             threshold = step["at"]
     return None if threshold is None else lambda features: F.round(margin(features), 2) >= threshold
 

@@ -198,6 +198,14 @@ def test_personal_data(spark):
     assert all(got[i].spans.count("secret") == 1 for i in range(60))
 
 
+def test_rare_secrets_are_found_in_a_large_table(spark):
+    # The keys are made up for the test.
+    texts = [(i, f"{prose(i, 12)} {'ab' * 9} {prose(i, 3)}") for i in range(3000)]
+    texts += [(i, f"{prose(i, 12)} token = \"{hashlib.sha1(b'%d' % i).hexdigest()}\"") for i in range(3000, 3030)]
+    found = personal_data.find_personal_data(documents(spark, texts), sample_docs=40).filter("size(secret) > 0")
+    assert {r.doc_id for r in found.collect()} == set(range(3000, 3030))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw, texts = random.Random(5), []
     for i in range(160):
