@@ -25,10 +25,17 @@ UNREAD = set("script style noscript template title svg math iframe object canvas
 # Evidence that the text inside an element is content (above 0) or not.
 ELEMENTS = {"article": 7.0, "main": 4.0, "nav": -20.0, "header": -5.0, "footer": -20.0, "aside": -20.0, "form": -20.0,
             "dialog": -20.0, "menu": -20.0}
-NAMED_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|side|footer|header|masthead|cookies?|consent|"
+# A class or id names boilerplate as a whole, such as "sidebar" or "site-footer"; in
+# "has-sidebar" or "comments-open" the word only tells the state of something else.
+BOILERPLATE = (
+    r"(?:ads?|advert[a-z0-9]*|banner|sponsor[a-z0-9]*|promo[a-z0-9]*|nav[a-z0-9]*|menu|sidebar|side|footer|header|masthead|"
+    r"cookies?|consent|"
     r"notices?|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|comments?|disqus|replies|breadcrumbs?|"
-    r"login|search|pagination|copyright)(?:$|[\s_-])", re.I)
+    r"login|search|pagination|copyright)")
+PART = (r"(?:site|page|blog|main|post|posts|article|articles|entry|global|top|bottom|left|right|primary|secondary|inner|outer|"
+        r"wrap|wrapper|container|content|body|text|area|section|box|block|bar|widget|list|item|items|links?|buttons?|form|"
+        r"title|thread|respond|[0-9]+)")
+NAMED_BOILERPLATE = re.compile(rf"(?:^|\s)(?:{PART}[_-]+)*{BOILERPLATE}(?:[_-]+(?:{PART}|{BOILERPLATE}))*(?:$|\s)", re.I)
 NAMED_CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:[\s_-]?(?:body|text|content))?(?:$|\s)", re.I)
 NEXT, SIBLING = 0.8, 0.8
 
@@ -38,8 +45,11 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, int]] = []  # element, evidence down to it, its number
-        self.blocks: list[tuple[str, float, float, int]] = []
+        # element, evidence down to it, its number, how much of the evidence is from boilerplate
+        # names, and how much of that is from names around its article
+        self.open: list[tuple[str, float, int, float, float]] = []
+        self.blocks: list[tuple[str, float, float, int, float]] = []
+        self.unnamed = False  # an article or main element stands outside named boilerplate
         self.text: list[str] = []
         self.linked = self.unread = self.links = self.elements = 0
 
@@ -47,12 +57,12 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             outer = [e for e in self.open if e[0] not in INLINE]
-            evidence = outer[-1][1] if outer else 0.0
-            self.blocks.append((text, min(1.0, self.linked / len(text)), evidence, outer[-2][2] if len(outer) > 1 else 0))
+            evidence, around = (outer[-1][1], outer[-1][4]) if outer else (0.0, 0.0)
+            self.blocks.append((text, min(1.0, self.linked / len(text)), evidence, outer[-2][2] if len(outer) > 1 else 0, around))
         self.text, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
-        for name, _, _ in self.open[depth:]:
+        for name, *_ in self.open[depth:]:
             self.unread -= name in UNREAD
             self.links -= name == "a"
         del self.open[depth:]
@@ -70,16 +80,24 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        evidence = (self.open[-1][1] if self.open else 0.0) + ELEMENTS.get(tag, 0.0)
+        _, evidence, _, names, around = self.open[-1] if self.open else ("", 0.0, 0, 0.0, 0.0)
+        if tag in ("article", "main") and not any(e[0] in ("article", "main") for e in self.open):
+            around = names
+            self.unnamed |= names == 0
+        evidence += ELEMENTS.get(tag, 0.0)
         if tag not in INLINE and tag not in ("html", "body"):
             values = dict(attrs)
             named = f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}"
             if named != "  ":
-                evidence += -20.0 if NAMED_BOILERPLATE.search(named) else 4.0 if NAMED_CONTENT.search(named) else 0.0
+                if NAMED_BOILERPLATE.search(named):
+                    evidence -= 20.0
+                    names -= 20.0
+                elif NAMED_CONTENT.search(named):
+                    evidence += 4.0
             if "hidden" in values:
                 evidence -= 20.0
         self.elements += 1
-        self.open.append((tag, evidence, self.elements))
+        self.open.append((tag, evidence, self.elements, names, around))
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
@@ -153,9 +171,12 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    terminal = [content_evidence(text, linked, evidence) for text, linked, evidence, _ in page.blocks]
+    # An article in named boilerplate is a comment or a teaser beside the main one, but where
+    # all articles are inside such names, the names are of wrappers and say nothing.
+    terminal = [content_evidence(text, linked, evidence if page.unnamed else evidence - around)
+                for text, linked, evidence, _, around in page.blocks]
     edges, last = [], {}
-    for k, (*_, parent) in enumerate(page.blocks):
+    for k, (*_, parent, _) in enumerate(page.blocks):
         if k:
             edges.append((k - 1, k, NEXT))
         if parent in last:

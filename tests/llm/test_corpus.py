@@ -134,6 +134,21 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar"><p>{}</p></div>', '<article class="post comments-open"><p>{}</p></article>',
+    '<div class="sidebar"><article><p>{}</p></article></div>', '<div id="header"><main><p>{}</p></main></div>'])
+def test_names_of_wrappers_leave_the_text(page):
+    text = prose(60, 80)
+    rest = '<div class="site-footer">About us</div><div class="related-posts"><p>Read this as well</p></div>'
+    assert main_text.main_text(page.format(text) + rest) == text
+
+
+def test_articles_in_named_boilerplate_beside_the_main_one_go():
+    text, comment = prose(61, 80), prose(62, 80)
+    page = f'<article><p>{text}</p></article><div class="comments-area"><article><p>{comment}</p></article></div>'
+    assert main_text.main_text(page) == text
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     for seed in range(40):
         draw = random.Random(seed)
