@@ -30,7 +30,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # What may be a secret: long strings without a space, and quoted values.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
-QUOTED = r"(?<=[=:]\x20?[\"'])[^\"'\s]{8,200}+(?=[\"'])"
+QUOTED = r"(?<=[=:]\x20?[\"'])[^\"'\s]{8,}+(?=[\"'])"
 CUE = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|credential)s?[\s=:\"']{1,6}$"
 # Where a text has no such place, none of its candidates follows a cue word.
 CUED = CUE.removesuffix("$") + r"[^\"'\s]{8}"

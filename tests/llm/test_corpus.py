@@ -221,6 +221,12 @@ def test_rare_secrets_are_found_in_a_large_table(spark):
     assert {r.doc_id for r in found.collect()} == set(range(3000, 3030))
 
 
+def test_long_quoted_values_may_be_secrets(spark):
+    value = "a1!" * 90  # made up for the test
+    row = documents(spark, [(1, f'password = "{value}"')]).select(personal_data.candidates(F.col("text")).alias("found")).first()
+    assert [s["found"] for s in row["found"]] == [value]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw, texts = random.Random(5), []
     for i in range(160):
