@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.calendar import month_key
+from shoptrail.functions.money import money_sum
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.quantiles import value_ranks
 
@@ -16,7 +17,7 @@ def monthly_customer_spend(lines: DataFrame) -> DataFrame:
     """Spend, lines and orders per (non-null customer, 'yyyy-MM' month)."""
     return (lines.filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id", month_key("order_date").alias("year_month"))
-            .agg(F.sum("total").alias("spend"), F.count(F.lit(1)).alias("lines"),
+            .agg(money_sum("total").alias("spend"), F.count(F.lit(1)).alias("lines"),
                  F.count_distinct("order_id").alias("orders")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shoptrail.functions.calendar import (add_months, epoch_seconds, instant, lookback_bounds,
                                           parse_month)
+from shoptrail.functions.money import money_sum
 from shoptrail.functions.products import spend_band, spend_band_name
 from shoptrail.operators.lines import month_prune
 from shoptrail.operators.quantiles import exact_quantiles
@@ -222,26 +223,34 @@ def to_long(blocks: DataFrame) -> DataFrame:
     ).select("customer_id", "_kv.feature", "_kv.value")
 
 
-def activity_features(lines: DataFrame, ref_month: str, months: int = 10,
-                      population: DataFrame | None = None) -> DataFrame:
+def activity_of_months(lines: DataFrame, ref_months: list[str], months: int = 10) -> DataFrame:
+    """``activity_features`` of several reference months (column ``_month``) from one
+    pass over the log: one row per month and customer with a line before it."""
+    refs = {m: parse_month(m) for m in ref_months}
+    log_month = F.year("order_date") * 12 + F.month("order_date")
+    aggs = [F.min("order_date").alias("_first")]
+    for n, ref in enumerate(refs.values()):
+        back = F.lit(ref.year * 12 + ref.month) - log_month   # 1 for the month before
+        inside = (back >= 1) & (back <= months)
+        # Active months are the bits that are set.
+        aggs += [F.bit_count(F.bit_or(F.when(inside, F.call_function("shiftleft", F.lit(1).cast("long"), back)))).alias(f"_c{n}"),
+                 money_sum(F.when(inside, F.col("total"))).alias(f"_s{n}")]
+    last = max(refs.values())
+    per_customer = (month_prune(lines, None, dt.datetime(last.year, last.month, 1))
+                    .filter(F.col("customer_id").isNotNull() & (F.col("order_date") < instant(last)))
+                    .groupBy("customer_id").agg(*aggs))
+    rows = F.array(*[F.when(F.col("_first") < instant(ref), F.struct(
+        F.lit(m).alias("_month"), F.coalesce(f"_c{n}", F.lit(0)).cast("int").alias("count_m"),
+        F.coalesce(f"_s{n}", F.lit(0.0)).alias("sum_m"))) for n, (m, ref) in enumerate(refs.items())])
+    out = per_customer.select("customer_id", F.inline(F.filter(rows, lambda r: r.isNotNull())))
+    mean_m = F.when(F.col("count_m") > 0, F.col("sum_m") / F.col("count_m")).otherwise(F.lit(0.0))
+    return out.withColumn("mean_m", mean_m).withColumn("band", spend_band("mean_m")).withColumn("band_name", spend_band_name("band"))
+
+
+def activity_features(lines: DataFrame, ref_month: str, months: int = 10) -> DataFrame:
     """Active months, spend and mean spend per active month over the ``months`` calendar
     months before ``ref_month`` (never the month itself), and the mean's spend band."""
-    ref = parse_month(ref_month)
-    start = instant(add_months(ref, -months))
-    window_lines = lines.filter(F.col("customer_id").isNotNull()
-                                & (F.col("order_date") >= start) & (F.col("order_date") < instant(ref)))
-    act = window_lines.groupBy("customer_id").agg(
-        F.count_distinct(F.trunc(F.to_date("order_date"), "month")).cast("int").alias("count_m"),
-        F.sum("total").alias("_sum"))
-    if population is None:
-        population = (lines.filter(F.col("customer_id").isNotNull() & (F.col("order_date") < instant(ref)))
-                      .select("customer_id").distinct())
-    joined = population.select("customer_id").join(act, "customer_id", "left")
-    count_m = F.coalesce(F.col("count_m"), F.lit(0)).cast("int")
-    sum_m = F.coalesce(F.col("_sum"), F.lit(0.0))
-    mean_m = F.when(count_m > 0, sum_m / count_m).otherwise(F.lit(0.0))
-    out = joined.select("customer_id", count_m.alias("count_m"), sum_m.alias("sum_m"), mean_m.alias("mean_m"))
-    return out.withColumn("band", spend_band("mean_m")).withColumn("band_name", spend_band_name("band"))
+    return activity_of_months(lines, [ref_month], months).drop("_month")
 
 
 def months_over_threshold(lines: DataFrame, ref_month: str, threshold: float = 300.0,
@@ -254,7 +263,7 @@ def months_over_threshold(lines: DataFrame, ref_month: str, threshold: float = 3
     months = before.groupBy("_m").agg(F.count(F.lit(1)).alias("_n"))
     ref_lit = F.lit(ref)
     spend = (before.filter(F.col("customer_id").isNotNull())
-             .groupBy("customer_id", "_m").agg(F.sum("total").alias("_s")))
+             .groupBy("customer_id", "_m").agg(money_sum("total").alias("_s")))
     over = spend.filter(F.col("_s") > F.lit(float(threshold)))
     if stop_at_gap:
         # Months present before ref, counted back (1 = the month before).  The walk

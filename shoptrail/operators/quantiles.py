@@ -13,7 +13,9 @@ per-value counts as frequencies is used directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct values per bucket before a group is split further.
@@ -36,13 +38,15 @@ def counted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def value_ranks(counted: DataFrame, keys: list[str], value: str,
-                bucket_values: int = BUCKET_VALUES, carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Ranks of distinct values per group.
+                bucket_values: int = BUCKET_VALUES, carry: list[str] | None = None,
+                scale: Callable[[Column], Column] = F.asinh) -> tuple[DataFrame, DataFrame]:
+    """Ranks of distinct values per group.  ``scale`` maps values to where they spread
+    evenly; hashes do so as they are.
 
     Returns (ranked, stats): ranked has keys, value, ``_w`` (rows with that value),
     ``_start`` and ``_end`` (0-based half-open rank range of those rows in ascending
     order); stats has keys, ``_n`` (rows) and ``_nd`` (distinct values)."""
-    x = F.asinh(F.col(value).cast("double"))
+    x = scale(F.col(value).cast("double"))
     stats = counted.groupBy(*keys).agg(
         F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_nd"),
         F.min(x).alias("_lo"), F.max(x).alias("_hi"))

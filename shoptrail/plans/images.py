@@ -90,7 +90,7 @@ def grouped_holdout(spark: SparkSession, folder: str, fraction: float = 0.2, see
     folders = rows.select("person_folder").distinct().select(
         "person_folder", F.xxhash64(F.lit(seed), "person_folder").alias("_h"), F.lit(0).alias("_g"))
     counted = folders.groupBy("_g", "_h").agg(F.count(F.lit(1)).alias("_w"))
-    ranked, stats = value_ranks(counted, ["_g"], "_h")
+    ranked, stats = value_ranks(counted, ["_g"], "_h", scale=lambda hashed: hashed)
     n = stats.select("_n").first()
     cut = int(round(fraction * (n[0] if n else 0)))
     side = folders.join(ranked.select("_h", "_start"), "_h").select(

@@ -4,8 +4,8 @@ period-set blend, the submission file and the log ingest."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from shoptrail.operators.metrics import roc_auc
 from shoptrail.operators.prep import encode_strings
 from shoptrail.session import cut_lineage, scratch_path
 from shoptrail.sources import tables as src
+from shoptrail.sources.files import write_predictions, write_table
 from shoptrail.sources.ingest import ingest
 
 TARGET_MONTH = "2011-12"
@@ -43,40 +44,31 @@ def multi_month_blocks(lines: DataFrame, months: list[str], periods: list[feat.P
     return blocks.withColumn("_month", key[0]).withColumn("period", key[1])
 
 
-def month_features(lines: DataFrame, month: str, periods: list[feat.Period],
+def month_features(lines: DataFrame, months: list[str], periods: list[feat.Period],
                    blocks: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
-    """Per population customer of ``month``: all period blocks as one array, in period
-    order (NULL where the customer had no period line), then the activity features.
-    ``blocks`` may hold precomputed blocks of several months (see ``multi_month_blocks``)."""
-    if blocks is None:
-        blocks = feat.period_blocks(lines, month, periods)
-    else:
-        blocks = blocks.filter(F.col("_month") == month).drop("_month")
+    """Per month and population customer: all period blocks as one array, in period
+    order (NULL where the customer had no period line), and the activity features.
+    ``blocks`` may hold these and more periods of the months (see ``multi_month_blocks``)."""
+    blocks = blocks or multi_month_blocks(lines, months, periods)
     names = feat.feature_names()
-    packed = blocks.select("customer_id", "period", F.array(*[F.col(n).cast("double") for n in names]).alias("_v"))
-    per_cust = packed.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("period", "_v"))).alias("_m"))
+    packed = blocks.select("_month", "customer_id", "period", F.array(*[F.col(n).cast("double") for n in names]).alias("_v"))
+    per_cust = packed.groupBy("_month", "customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "_v"))).alias("_m"))
     empty = F.array_repeat(F.lit(None).cast("double"), len(names))
     arr = F.concat(*[F.coalesce(F.col("_m")[p.label], empty) for p in periods])
-    pop = lab.population(lines, month)
-    act = feat.activity_features(lines, month, 10, pop)
-    out = (pop.join(per_cust.select("customer_id", arr.alias("_blocks")), "customer_id", "left")
-           .join(act, "customer_id", "left"))
+    out = feat.activity_of_months(lines, months).join(per_cust, ["_month", "customer_id"], "left")
     all_names = [f"p{p.label}_{n}" for p in periods for n in names]
-    return out.select("customer_id", F.coalesce("_blocks", F.array_repeat(F.lit(None).cast("double"),
-                                                                          len(all_names))).alias("_blocks"),
-                      "count_m", "sum_m", "mean_m", "band_name"), all_names
+    return out.select("_month", "customer_id", F.coalesce(arr, F.array_repeat(F.lit(None).cast("double"), len(all_names)))
+                      .alias("_blocks"), "count_m", "sum_m", "mean_m", "band_name"), all_names
 
 
 def raw_frames(lines: DataFrame, train_month: str, test_month: str,
-               periods: list[feat.Period]) -> tuple[DataFrame, list[str]]:
+               periods: list[feat.Period], blocks: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Both months' unfilled feature rows (_f = 'train' or 'test'), band encoded over both."""
-    blocks = multi_month_blocks(lines, [train_month, test_month], periods)
-    tr, names = month_features(lines, train_month, periods, blocks)
-    te, _ = month_features(lines, test_month, periods, blocks)
-    both = tr.select(F.lit("train").alias("_f"), "*").unionByName(te.select(F.lit("test").alias("_f"), "*"))
+    both, names = month_features(lines, [train_month, test_month], periods, blocks)
     coded = encode_strings(both, ["band_name"], {"band_name": "band_code"})
-    raw = coded.select("_f", "customer_id", F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in ACTIVITY]))
-                       .alias("_raw"))
+    raw = coded.select(F.when(F.col("_month") == train_month, "train").otherwise("test").alias("_f"), "customer_id",
+                       F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in ACTIVITY])).alias("_raw"))
     return raw, names + ACTIVITY
 
 
@@ -147,13 +139,9 @@ def fold_importance(spark: SparkSession, folder: str, target_month: str = TARGET
 
 
 def write_submission(scores: DataFrame, population: DataFrame, path: str) -> DataFrame:
-    """Left-join test scores onto the population template by customer id (never by
-    position) and write a header CSV."""
-    sub = population.select("customer_id").join(
-        scores.filter(F.col("frame") == "test").select("customer_id", F.col("score").alias("probability")),
-        "customer_id", "left")
-    sub.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return sub
+    """Write the test scores onto the population template, and read the file back."""
+    tests = scores.filter(F.col("frame") == "test").select("customer_id", F.col("score").alias("probability"))
+    return write_predictions(population, tests, "customer_id", path).rows
 
 
 def purchase_prediction_run(spark: SparkSession, folder: str, target_month: str = TARGET_MONTH, k: int = 10,
@@ -165,8 +153,8 @@ def purchase_prediction_run(spark: SparkSession, folder: str, target_month: str
     scores = cut_lineage(res.scores)
     path = out_path or scratch_path(spark, "purchase_submission")
     report = mdl.fold_report(scores, fr.train)
-    report.write.mode("overwrite").parquet(path + "_fold_report")
-    res.importances.write.mode("overwrite").parquet(path + "_importances")
+    report.write.parquet(path + "_fold_report")
+    res.importances.write.parquet(path + "_importances")
     pop = lab.population(src.order_lines(spark, folder), target_month)
     return write_submission(scores, pop, path)
 
@@ -181,27 +169,18 @@ def parameter_sweep(spark: SparkSession, folder: str, target_month: str = TARGET
     lines = src.order_lines(spark, folder)
     train_month = shift_month(target_month, -1)
     raw, names = raw_frames(lines, train_month, target_month, feat.DEFAULT_PERIODS)
-    raw = cut_lineage(raw)
-    settings = []
-    for threshold in thresholds:
-        labels = cut_lineage(lab.spend_labels(lines, train_month, threshold).select("customer_id", "label"))
-        settings += [(threshold, fill, k, labels) for fill in fills for k in fold_counts]
-
-    def run(setting):
-        threshold, fill, k, labels = setting
-        fr = finish_frames(raw, names, labels, fill)
-        res = mdl.oof_predict(fr.train, fr.test, fr.feature_names, k, params)
-        rep = cut_lineage(mdl.fold_report(res.scores, fr.train).filter(F.col("kind") == "pooled"))
-        return rep.select(F.lit(float(fill)).alias("fill"), F.lit(float(threshold)).alias("threshold"),
-                          F.lit(k).alias("folds"), "positives", "auc")
-
-    # Settings are independent; two run at once while each fits its folds concurrently.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        rows = list(pool.map(run, settings))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    raw = cut_lineage(raw.filter("_f = 'train'"))
+    labels = [cut_lineage(lab.spend_labels(lines, train_month, t).select("customer_id", "label")) for t in thresholds]
+    settings = [(n, k) for n in range(len(thresholds)) for k in fold_counts]
+    counts = [k for _, k in settings]
+    frames = [finish_frames(raw, names, labels[0], fill).train.select("customer_id", "features") for fill in fills]
+    folds = mdl.with_folds([labels[n] for n, _ in settings], counts)
+    trained = mdl.cross_validate(frames, [folds] * len(frames), counts, params)
+    oof = reduce(DataFrame.unionByName, [trained.oof(d).withColumn("fill", F.lit(float(fill))) for d, fill in enumerate(fills)])
+    auc = roc_auc(oof, "label", "score", ["fill", "labelling"])
+    named = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("labelling") + 1)
+    return auc.select("fill", named([float(thresholds[n]) for n, _ in settings]).alias("threshold"),
+                      named(counts).alias("folds"), "positives", "auc")
 
 
 def consecutive_periods(width: int, months: int = 22) -> list[feat.Period]:
@@ -218,26 +197,61 @@ def period_model_blend(spark: SparkSession, folder: str, target_month: str = TAR
                        out_path: str | None = None) -> DataFrame:
     """Mean of the test probabilities of models on one-, two- and three-month period
     sets, with the pooled out-of-fold AUC of the mean oof scores; written as a header CSV."""
-    def run(width: int):
-        fr, res = _oof(spark, folder, target_month, k, consecutive_periods(width))
-        return fr.train, cut_lineage(res.scores.select("frame", "customer_id", F.col("score").alias(f"s{width}")))
-
-    # The three period sets are independent runs; they are built and fitted concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        results = list(pool.map(run, (1, 2, 3)))
-    labels = results[0][0]
-    runs = [r[1] for r in results]
-    merged = runs[0].join(runs[1], ["frame", "customer_id"]).join(runs[2], ["frame", "customer_id"])
-    mean = merged.select("frame", "customer_id", ((F.col("s1") + F.col("s2") + F.col("s3")) / 3.0).alias("score"))
-    oof = mean.filter(F.col("frame") == "oof").join(labels.select("customer_id", "label"), "customer_id")
-    auc = roc_auc(oof, "label", "score").select("auc").withColumn("_k", F.lit(0))
-    out = (mean.filter(F.col("frame") == "test").withColumn("_k", F.lit(0)).join(auc, "_k")
-           .select("customer_id", F.col("score").alias("probability"), F.col("auc").alias("oof_auc")))
+    lines, train_month = src.order_lines(spark, folder), shift_month(target_month, -1)
+    sets = [consecutive_periods(width) for width in (1, 2, 3)]
+    # Periods that several sets share are built once.
+    blocks = cut_lineage(multi_month_blocks(lines, [train_month, target_month],
+                                            list({p.label: p for periods in sets for p in periods}.values())))
+    labels = cut_lineage(lab.spend_labels(lines, train_month, THRESHOLD).select("customer_id", "label"))
+    frames = [finish_frames(*raw_frames(lines, train_month, target_month, periods, blocks), labels) for periods in sets]
+    trained = mdl.cross_validate([fr.train.select("customer_id", "features") for fr in frames],
+                                 [mdl.with_folds([labels], [k])] * len(frames), [k])
+    mean = lambda parts: reduce(DataFrame.unionByName, parts).groupBy("key").agg(
+        F.avg("score").alias("score"), F.max("label").alias("label"))
+    oof = mean([trained.oof(d).select("key", "label", "score") for d in range(len(sets))])
+    auc = roc_auc(oof, "label", "score").select("auc").first()[0]
+    tests = mean([trained.mean_score(fr.test.select(F.col("customer_id").alias("key"), "features"), d)
+                  .withColumn("label", F.lit(None).cast("int")) for d, fr in enumerate(frames)])
+    out = cut_lineage(tests.select(F.col("key").alias("customer_id"), F.col("score").alias("probability"),
+                                   F.lit(auc).cast("double").alias("oof_auc")))
     path = out_path or scratch_path(spark, "blend_submission")
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_table(out, path, "csv")
     return out
 
 
+def purchase_backtest(spark: SparkSession, folder: str, months: tuple[str, ...] = ("2011-09", "2011-10", "2011-11"),
+                      k: int = 10, out_path: str | None = None) -> DataFrame:
+    """How well the model would have ranked the big spenders of past months, beside the
+    spend of the month before as a score.  Each month has its own models, trained on the
+    month before it; the scores are written under ``out_path`` by month.  A month without
+    customers has a row of zeros."""
+    lines = src.order_lines(spark, folder)
+    before = {m: shift_month(m, -1) for m in months}
+    blocks = cut_lineage(multi_month_blocks(lines, sorted({*months, *before.values()}), feat.DEFAULT_PERIODS))
+    frames, folds = [], []
+    for month, past in before.items():
+        labels = lab.spend_labels(lines, past, THRESHOLD)
+        raw, names = raw_frames(lines, past, month, feat.DEFAULT_PERIODS, blocks)
+        frames.append(finish_frames(cut_lineage(raw), names, labels))
+        folds.append(mdl.with_folds([labels], [k]))
+    trained = mdl.cross_validate([fr.train.select("customer_id", "features") for fr in frames], folds, [k])
+    scored = []
+    for n, (month, past) in enumerate(before.items()):
+        score = trained.mean_score(frames[n].test.select(F.col("customer_id").alias("key"), "features"), n)
+        labels = lab.spend_labels(lines, month, THRESHOLD).select("customer_id", "label", "year_month")
+        spent = lab.spend_targets(lines, past).select("customer_id", F.col("amount").alias("spent_before"))
+        scored.append(score.withColumnRenamed("key", "customer_id").join(labels, "customer_id").join(spent, "customer_id"))
+    path = out_path or scratch_path(spark, "purchase_backtest")
+    reduce(DataFrame.unionByName, scored).write.partitionBy("year_month").parquet(path)
+    written = spark.read.schema("customer_id long, score double, label int, spent_before double, year_month string").parquet(path)
+    aucs = [roc_auc(written, "label", score, ["year_month"]).withColumnRenamed("auc", name)
+            for score, name in (("score", "auc"), ("spent_before", "baseline_auc"))]
+    found = aucs[0].join(aucs[1].select("year_month", "baseline_auc"), "year_month")
+    return (spark.createDataFrame([(m,) for m in months], "year_month string").join(found, "year_month", "left")
+            .select("year_month", F.coalesce("n", F.lit(0)).alias("customers"),
+                    F.coalesce("positives", F.lit(0)).alias("positives"), "auc", "baseline_auc"))
+
+
 def ingest_order_log(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Declared-schema load of the purchase log into a month-partitioned table, with
     quarantine and row-count reconciliation; returns the written table."""

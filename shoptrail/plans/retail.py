@@ -283,7 +283,7 @@ def activity_features(spark: SparkSession, folder: str, month: str = DEFAULT_MON
                       months: int = 10) -> DataFrame:
     """Active months, spend, mean spend per active month and its band for the label population."""
     lines = src.order_lines(spark, folder)
-    return feat.activity_features(lines, month, months, lab.population(lines, month))
+    return feat.activity_features(lines, month, months)
 
 
 def _activity_sql(month: str) -> str:
@@ -354,7 +354,7 @@ def encode_labels(spark: SparkSession, folder: str, train_month: str = DEFAULT_M
     """Integer codes of the band name, consistent across the training and test frames."""
     test_month = test_month or shift_month(train_month, 1)
     lines = src.order_lines(spark, folder)
-    frames = [feat.activity_features(lines, m, 10, lab.population(lines, m))
+    frames = [feat.activity_features(lines, m, 10)
               .select(F.lit(m).alias("year_month"), "customer_id", "band_name")
               for m in (train_month, test_month)]
     both = frames[0].unionByName(frames[1])
@@ -468,7 +468,7 @@ def information_value(spark: SparkSession, folder: str, month: str = DEFAULT_MON
     lines = src.order_lines(spark, folder)
     pop = lab.population(lines, month)
     labels = lab.spend_labels(lines, month, threshold).select("customer_id", "label")
-    act = feat.activity_features(lines, month, 10, pop).select("customer_id", "count_m", "sum_m", "mean_m")
+    act = feat.activity_features(lines, month, 10).select("customer_id", "count_m", "sum_m", "mean_m")
     over = feat.months_over_threshold(lines, month, threshold, True, pop)
     rows = labels.join(act, "customer_id").join(over, "customer_id")
     names = ["count_m", "sum_m", "mean_m", "over_count"]

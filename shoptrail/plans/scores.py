@@ -10,6 +10,7 @@ from shoptrail.functions.arrays import argmax_index, as_double, has_nan, log_sof
 from shoptrail.operators import metrics as mt
 from shoptrail.session import scratch_path
 from shoptrail.sources import tables as src
+from shoptrail.sources.files import write_table
 
 TWO_CLASS_TASKS = ["gender", "session"]
 SEG_CLASSES = 12
@@ -137,7 +138,7 @@ def attribute_submission(spark: SparkSession, folder: str, out_path: str | None
     as a header CSV (item_id, ans) under the shared checkpoint folder or ``out_path``."""
     sub = combine_attributes(_scores(spark, folder), "test")
     path = out_path or scratch_path(spark, "attribute_submission")
-    sub.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_table(sub, path, "csv")
     return sub
 
 
@@ -355,7 +356,7 @@ def mask_ensemble_submission(spark: SparkSession, folder: str, heads: int = 5, o
     sub = mask_strings(resize_masks(ensemble_classes(px, heads), 8, 8, 4, 4)).join(images, "image_id").select(
         "image_id", "file_name", "prediction_string")
     path = out_path or scratch_path(spark, "mask_submission")
-    sub.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_table(sub, path, "csv")
     return sub
 
 

@@ -132,10 +132,10 @@ def test_two_month_pass_equals_separate_months(spark, small):
     lines = src.order_lines(spark, small)
     periods = [feat.Period("d", 30, 14), feat.Period("m", 6, 0)]
     both = purchase.multi_month_blocks(lines, ["2011-11", "2011-12"], periods)
+    shared, _ = purchase.month_features(lines, ["2011-11", "2011-12"], periods, both)
     for month in ("2011-11", "2011-12"):
-        one, _ = purchase.month_features(lines, month, periods)
-        shared, _ = purchase.month_features(lines, month, periods, both)
-        assert_same_rows(shared.collect(), one.collect())
+        one, _ = purchase.month_features(lines, [month], periods)
+        assert_same_rows(shared.filter(F.col("_month") == month).collect(), one.collect())
 
 
 def test_sorted_rank_equals_row_number(spark, medium):

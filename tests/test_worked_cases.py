@@ -58,7 +58,7 @@ def test_period_statistics_of_one_customer(worked):
 
 
 def test_activity_features_mean_per_active_month(worked):
-    act = feat.activity_features(worked, "2011-11", 10, lab.population(worked, "2011-11"))
+    act = feat.activity_features(worked, "2011-11", 10)
     got = {r.customer_id: (r.count_m, r.sum_m, r.mean_m) for r in act.collect()}
     assert got == {1: (2, 520.0, 260.0), 2: (1, 118.0, 118.0), 3: (1, -20.0, -20.0)}
 
