@@ -1,5 +1,6 @@
 """Jobs over a folder of corpus tables: ``documents`` (doc_id, text, source), ``pages``
-(page_id, url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality)."""
+(page_id, url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic)
+and ``embeddings`` (vec_id, embedding)."""
 
 from __future__ import annotations
 
@@ -8,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import (decontamination, exact_dedup, licenses, line_dedup, main_text, mixing, near_dedup,
-                           personal_data, quality, token_codes)
+from shoptrail.llm import (decontamination, exact_dedup, filter_audit, licenses, line_dedup, main_text, mixing, near_dedup,
+                           personal_data, quality, token_codes, toxicity, whitening)
 from shoptrail.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +74,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document."""
     return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened coordinates of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each language, in every order."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
