@@ -10,8 +10,11 @@ Exact medians and quartiles come from ``exact_quantiles`` on a narrow long table
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,6 +201,32 @@ def statistics_of(tagged: DataFrame, split: bool | None = None, direct: bool | N
     return block_statistics(enrich_lines(tagged, split), direct)
 
 
+def median_deviation(values: np.ndarray) -> float:
+    """Median distance of the values from their median."""
+    return float(np.median(np.abs(values - np.median(values))))
+
+
+def custom_statistic(lines: DataFrame, columns: list[str], function: Callable[[np.ndarray], float | None]) -> DataFrame:
+    """``customer_id``, ``column`` and ``value``: any function of a customer's values.
+
+    The function gets all non-null values of a column in ascending order, as doubles, and
+    returns a number or None.  Values are counted before they are brought together, so a
+    customer with very many lines arrives as its different values only."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
+    counted = (lines.filter(F.col("customer_id").isNotNull()).select("customer_id", F.inline(pairs))
+               .filter(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("customer_id", "column", "v").agg(F.count(F.lit(1)).alias("n")))
+    groups = counted.groupBy("customer_id", "column").agg(F.array_sort(F.collect_list(F.struct("v", "n"))).alias("_g")).select(
+        "customer_id", "column", F.col("_g.v").alias("v"), F.col("_g.n").alias("n"))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [function(np.repeat(v.values.to_numpy(), n.values.to_numpy())) for v, n in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64(), from_pandas=True)],
+                                             ["customer_id", "column", "value"])
+
+    return groups.mapInArrow(apply, "customer_id long, column string, value double")
+
+
 def period_bounds(ref_month: str, periods: list[Period]) -> dict[str, tuple[dt.datetime, dt.datetime]]:
     return {p.label: lookback_bounds(ref_month, p.unit, p.far, p.near) for p in periods}
 

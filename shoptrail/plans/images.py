@@ -1,11 +1,12 @@
 """Image manifest labelling, leakage-free holdout, oversampling, and the segmentation
-annotation tables (COCO layout): flattened index, class presence and box masks."""
+annotation tables (COCO layout): flattened index, class presence and class masks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators import masks
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.quantiles import value_ranks
 from shoptrail.operators.windows import sorted_rank
@@ -163,27 +164,22 @@ from seg_images i left join s using (image_id)
 """
 
 
-def compose_masks(spark: SparkSession, folder: str, grid: int = 8) -> DataFrame:
-    """Ground-truth class per cell of a ``grid`` x ``grid`` raster of each image from the
-    annotation boxes: a cell takes the highest class among boxes covering its centre,
-    background (0) elsewhere.  Boxes stand in for the decoded polygons."""
+def _mask_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled images, and the objects of known category with their run lengths."""
     images, anns, cats = _coco(spark, folder)
-    known = anns.join(bounded_broadcast(cats.select("category_id")), "category_id", "left_semi") \
-        .join(images.select("image_id", "height", "width"), "image_id")
-    cells = F.sequence(F.lit(0), F.lit(grid - 1))
-    bx = F.col("bbox")
-    # cell index range whose centre (i + 0.5) * size / grid lies inside [x, x + w)
-    def span(lo: Column, ext: Column, size: str):
-        first = F.greatest(F.lit(0), F.ceil(lo * F.lit(grid) / F.col(size) - F.lit(0.5)))
-        last = F.least(F.lit(grid - 1), F.ceil((lo + ext) * F.lit(grid) / F.col(size) - F.lit(0.5)) - 1)
-        return first.cast("int"), last.cast("int")
-    x0, x1 = span(F.element_at(bx, 1), F.element_at(bx, 3), "width")
-    y0, y1 = span(F.element_at(bx, 2), F.element_at(bx, 4), "height")
-    covered = known.select("image_id", (F.col("category_id") + 1).alias("cls"), x0.alias("_x0"), x1.alias("_x1"),
-                           y0.alias("_y0"), y1.alias("_y1")).filter((F.col("_x1") >= F.col("_x0")) & (F.col("_y1") >= F.col("_y0")))
-    painted = covered.select("image_id", "cls", F.explode(F.sequence("_y0", "_y1")).alias("y"), "_x0", "_x1") \
-        .select("image_id", "cls", "y", F.explode(F.sequence("_x0", "_x1")).alias("x"))
-    best = painted.groupBy("image_id", "y", "x").agg(F.max("cls").alias("_c"))
-    raster = images.select("image_id", F.explode(cells).alias("y")).select("image_id", "y", F.explode(cells).alias("x"))
-    return raster.join(best, ["image_id", "y", "x"], "left").select(
-        "image_id", "y", "x", F.coalesce("_c", F.lit(0)).cast("int").alias("class_id"))
+    runs = src.read_table(spark, folder, "seg_masks").filter(F.col("counts").isNotNull())
+    objects = (anns.join(bounded_broadcast(cats.select("category_id")), "category_id", "left_semi").join(runs, "ann_id")
+               .select("image_id", (F.col("category_id") + 1).alias("class_id"), "counts"))
+    return images.filter(F.col("split").isin("train", "val")), objects
+
+
+def compose_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Class mask of every labelled image from the outlines of its annotations: the
+    highest class wins, background is 0.  One row per stretch of equal class in a line."""
+    return masks.compose_masks(*_mask_parts(spark, folder))
+
+
+def resize_masks(spark: SparkSession, folder: str, height: int = 256, width: int = 256) -> DataFrame:
+    """The class masks at one common size, by nearest neighbour."""
+    images, objects = _mask_parts(spark, folder)
+    return masks.resize_masks(masks.compose_masks(images, objects), images, height, width)

@@ -9,6 +9,7 @@ under their own names) sits beside the jobs it states.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.metrics import roc_auc
 from shoptrail.operators.prep import encode_strings, impute_long
 from shoptrail.operators.quantiles import exact_quantiles
+from shoptrail.operators.returns import match_returns
 from shoptrail.operators.windows import line_diffs as _line_diffs
 from shoptrail.operators.windows import running_sums as _running_sums
 from shoptrail.sources import tables as src
@@ -273,6 +275,50 @@ def period_features(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH
     return feat.to_long(blocks)
 
 
+def custom_statistic(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                     period: tuple[str, int, int] = DEFAULT_PERIOD, label: str = "m6_0", name: str = "mad",
+                     function: Callable = feat.median_deviation) -> DataFrame:
+    """A caller's own statistic of one look-back period per customer, named and shaped
+    like the built-in ones."""
+    lines = ln.lookback(src.order_lines(spark, folder), month, period)
+    found = feat.custom_statistic(lines, feat.BASE_COLUMNS, function)
+    return found.select("customer_id", F.concat(F.lit(f"p{label}_"), "column", F.lit(f"_{name}")).alias("feature"), "value")
+
+
+def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units with the purchases that they undo."""
+    return match_returns(src.order_lines(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each joining month buy in every later month.  Months are
+    numbered, so that months without any purchase count too."""
+    number = F.year("order_date") * 12 + F.month("order_date") - 1
+    bought = (src.order_lines(spark, folder).filter(F.col("customer_id").isNotNull() & ~ln.is_cancel())
+              .groupBy("customer_id").agg(F.collect_set(number).alias("months")))
+    cohorts = bought.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    active = cohorts.groupBy("first", "month").agg(F.count(F.lit(1)).alias("active"))
+    last = active.agg(F.max("month").alias("last"))
+    sizes = active.filter("first = month").select("first", F.col("active").alias("customers"))
+    grid = sizes.join(F.broadcast(last)).select("first", "customers", F.explode(F.sequence("first", "last")).alias("month"))
+    count = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["first", "month"], "left").select(
+        F.date_format(F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)), "yyyy-MM").alias("cohort"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_since"), "customers", count.alias("active"),
+        (count / F.col("customers")).alias("share"))
+
+
+CUSTOMER_RETENTION_SQL = """
+with p as (select distinct customer_id, year(order_date) * 12 + month(order_date) - 1 as m from order_lines
+           where customer_id is not null and not starts_with(order_id, 'C')),
+c as (select customer_id, min(m) as f from p group by customer_id),
+g as (select f, count(*) as customers, unnest(range(f, (select max(m) from p) + 1)) as m from c group by f)
+select printf('%04d-%02d', g.f // 12, g.f % 12 + 1) as cohort, (g.m - g.f)::int as months_since, any_value(g.customers) as customers,
+       count(p.customer_id) as active, count(p.customer_id) / any_value(g.customers) as share
+from g left join (p join c using (customer_id)) p on p.f = g.f and p.m = g.m group by g.f, g.m
+"""
+
+
 def fixed_period_features(spark: SparkSession, folder: str, start: dt.date = dt.date(2010, 11, 1),
                           end: dt.date = dt.date(2011, 11, 1), label: str = "fixed") -> DataFrame:
     """The 160 statistics over an absolute date range, in long form."""

@@ -3,12 +3,14 @@ predictions, probabilities, metrics, losses, votes, blends and submissions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import argmax_index, as_double, has_nan, log_softmax, nll_at, sigmoid, softmax
 from shoptrail.operators import metrics as mt
-from shoptrail.session import scratch_path
+from shoptrail.session import cut_lineage, scratch_path
 from shoptrail.sources import tables as src
 from shoptrail.sources.files import write_table
 
@@ -172,6 +174,54 @@ def attribute_val_scores(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def model_trios(scores: DataFrame) -> DataFrame:
+    """How well every choice of a mask, a gender and an age model tells the combined
+    class of validation items.  Each item counts once per choice, all choices in one pass."""
+    val = scores.filter(F.col("split") == "val")
+    tasks = ["mask", "gender", "age"]
+    usable = val.filter(F.col("task").isin(*tasks) & ~has_nan("logits") & (F.size("logits") > 0))
+    models = {t: [] for t in tasks}
+    for row in val.filter(F.col("task").isin(*tasks)).select("task", "model").distinct().orderBy("task", "model").collect():
+        models[row.task].append(row.model)
+    truth = val.filter((F.col("task") == "class") & F.col("label").isNotNull()).select("item_id", F.col("label").alias("truth")).distinct()
+    # One map per item from task and model to the predicted index.
+    found = usable.groupBy("item_id").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.concat_ws("/", "task", "model"), argmax_index("logits")))).alias("p"))
+    full = found.filter(F.size("p") == sum(map(len, models.values()))).join(truth, "item_id")
+    age = F.col("p")[F.concat(F.lit("age/"), F.col("age_model"))]
+    trios = scores.sparkSession.createDataFrame(list(product(*models.values())), "mask_model string, gender_model string, age_model string")
+    answer = (6 * F.col("p")[F.concat(F.lit("mask/"), F.col("mask_model"))] + 3 * F.col("p")[F.concat(F.lit("gender/"), F.col("gender_model"))]
+              + F.when(age < 3, 0).when(age < 9, 1).otherwise(2))
+    names = ["mask_model", "gender_model", "age_model"]
+    listed = F.array(*[F.struct(*[F.lit(m).alias(n) for m, n in zip(trio, names)]) for trio in product(*models.values())])
+    counts = (full.select("p", "truth", F.inline(listed)).select(*names, "truth", answer.alias("answer"))
+              .groupBy(*names, "truth", "answer").agg(F.count(F.lit(1)).alias("n")))
+    both = F.array(F.struct(F.col("truth").alias("c"), F.col("n").alias("t"), F.lit(0).cast("long").alias("a")),
+                   F.struct(F.col("answer").alias("c"), F.lit(0).cast("long").alias("t"), F.col("n").alias("a")))
+    per_class = (counts.select(*names, F.when(F.col("truth") == F.col("answer"), F.col("n")).otherwise(0).alias("hit"), F.inline(both))
+                 .groupBy(*names, "c").agg(F.sum("t").alias("t"), F.sum("a").alias("a"), (F.sum("hit") / 2).alias("hit")))
+    scored = per_class.groupBy(*names).agg(F.sum("t").alias("items"), F.sum("hit").cast("long").alias("correct"),
+                                           F.avg(2 * F.col("hit") / (F.col("t") + F.col("a"))).alias("macro_f1"))
+    none = F.lit(0).cast("long")
+    return (trios.join(scored, names, "left")
+            .select(*names, F.coalesce("items", none).alias("items"), F.coalesce("correct", none).alias("correct"),
+                    (F.col("correct") / F.col("items")).alias("accuracy"), "macro_f1")
+            .withColumn("place", F.rank().over(Window.orderBy(F.desc("correct")))))
+
+
+def attribute_model_search(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Every trio of attribute models with its validation scores; the best trio's class
+    of every test item is written with a header under ``out_path``."""
+    scores = _scores(spark, folder)
+    trios = cut_lineage(model_trios(scores))
+    best = trios.orderBy("place", "mask_model", "gender_model", "age_model").first()
+    if best:
+        chosen = scores.filter((F.col("model") == F.when(F.col("task") == "mask", best.mask_model)
+                                .when(F.col("task") == "gender", best.gender_model).otherwise(best.age_model)))
+        write_table(combine_attributes(chosen, "test"), out_path or scratch_path(spark, "best_attribute_models"), "csv")
+    return trios
+
+
 def _sessions(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder).filter((F.col("task") == "session") & ~has_nan("logits"))
 
@@ -229,7 +279,7 @@ def blended_session_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pixels(spark: SparkSession, folder: str) -> DataFrame:
-    return src.read_table(spark, folder, "pixel_scores").dropDuplicates(["image_id", "y", "x", "model", "head"])
+    return src.read_table(spark, folder, "pixel_scores")
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,6 +344,26 @@ def combined_loss(spark: SparkSession, folder: str) -> DataFrame:
     return seg.unionByName(cls)
 
 
+def deep_supervision_loss(spark: SparkSession, folder: str, smoothing: float = 0.1) -> DataFrame:
+    """The segmentation training objective per model: label-smoothed cross-entropy summed
+    over its heads, plus the binary cross-entropy of which classes are in an image.  The
+    largest head-0 probability of a class in an image stands in for the presence branch."""
+    px = _labelled(spark, folder).withColumn("_lp", log_softmax(as_double("logits")))
+    every = F.aggregate("_lp", F.lit(0.0), lambda total, v: total - v)
+    term = (1 - smoothing) * -F.get("_lp", F.col("label")) + smoothing / SEG_CLASSES * every
+    heads = px.groupBy("model", "head").agg(F.avg(term).alias("_l")).groupBy("model").agg(F.sum("_l").alias("head_loss"))
+    seen = px.filter("head = 0").groupBy("model", "image_id").agg(
+        F.collect_set("label").alias("_t"), *[F.max(F.get("_lp", F.lit(c))).alias(f"_s{c}") for c in range(SEG_CLASSES)])
+    floor = lambda log: F.greatest(log, F.lit(-100.0))
+    losses = [-F.when(F.lit(c == 0) | F.array_contains("_t", F.lit(c)), floor(F.col(f"_s{c}")))
+              .otherwise(floor(F.log1p(-F.exp(f"_s{c}")))) for c in range(SEG_CLASSES)]
+    presence = seen.select("model", (sum(F.coalesce(l, F.lit(100.0)) for l in losses) / SEG_CLASSES).alias("_p")).groupBy("model").agg(
+        F.avg("_p").alias("presence_loss"))
+    images = px.groupBy("model").agg(F.count_distinct("image_id").alias("images"))
+    return images.join(heads, "model").join(presence, "model", "left").select(
+        "model", "images", "head_loss", "presence_loss", (F.col("head_loss") + F.col("presence_loss")).alias("loss"))
+
+
 def gate_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel class probabilities multiplied by the image's class presence (the largest
     head-0 probability of each class in the image), per model."""

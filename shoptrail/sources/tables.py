@@ -92,6 +92,11 @@ SEG_ANNOTATIONS_SCHEMA = T.StructType([
     T.StructField("iscrowd", T.IntegerType()),
 ])
 
+SEG_MASKS_SCHEMA = T.StructType([
+    T.StructField("ann_id", T.LongType()),
+    T.StructField("counts", T.ArrayType(T.IntegerType())),
+])
+
 SEG_CATEGORIES_SCHEMA = T.StructType([
     T.StructField("category_id", T.IntegerType()),
     T.StructField("name", T.StringType()),
@@ -109,6 +114,7 @@ SCHEMAS = {
     "image_manifest": IMAGE_MANIFEST_SCHEMA,
     "seg_images": SEG_IMAGES_SCHEMA,
     "seg_annotations": SEG_ANNOTATIONS_SCHEMA,
+    "seg_masks": SEG_MASKS_SCHEMA,
     "seg_categories": SEG_CATEGORIES_SCHEMA,
 }
 
