@@ -36,7 +36,12 @@ PART = (r"(?:site|page|blog|main|post|posts|article|articles|entry|global|top|bo
         r"wrap|wrapper|container|content|body|text|area|section|box|block|bar|widget|list|item|items|links?|buttons?|form|"
         r"title|thread|respond|[0-9]+)")
 NAMED_BOILERPLATE = re.compile(rf"(?:^|\s)(?:{PART}[_-]+)*{BOILERPLATE}(?:[_-]+(?:{PART}|{BOILERPLATE}))*(?:$|\s)", re.I)
+# Comments of readers have many names: any word may stand before, but for those that tell a state.
+NAMED_COMMENTS = re.compile(
+    rf"(?:^|\s)(?:(?!(?:has|no|with|without|show|hide|allow)[_-])[a-z0-9]+[_-]+)*(?:comments?|replies|discussion)"
+    rf"(?:[_-]+(?:{PART}|{BOILERPLATE}))*(?:$|\s)", re.I)
 NAMED_CONTENT = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:[\s_-]?(?:body|text|content))?(?:$|\s)", re.I)
+WORD_END = re.compile(r"(?<=[a-z])(?=[A-Z])")
 NEXT, SIBLING = 0.8, 0.8
 
 
@@ -49,6 +54,7 @@ class Blocks(HTMLParser):
         # names, and how much of that is from names around its article
         self.open: list[tuple[str, float, int, float, float]] = []
         self.blocks: list[tuple[str, float, float, int, float]] = []
+        self.marked = False   # some element says that it is content
         self.unnamed = False  # an article or main element stands outside named boilerplate
         self.text: list[str] = []
         self.linked = self.unread = self.links = self.elements = 0
@@ -85,15 +91,18 @@ class Blocks(HTMLParser):
             around = names
             self.unnamed |= names == 0
         evidence += ELEMENTS.get(tag, 0.0)
+        self.marked |= tag in ("article", "main")
         if tag not in INLINE and tag not in ("html", "body"):
             values = dict(attrs)
             named = f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}"
+            named = WORD_END.sub("-", named)
             if named != "  ":
-                if NAMED_BOILERPLATE.search(named):
+                if NAMED_BOILERPLATE.search(named) or NAMED_COMMENTS.search(named):
                     evidence -= 20.0
                     names -= 20.0
                 elif NAMED_CONTENT.search(named):
                     evidence += 4.0
+                    self.marked = True
             if "hidden" in values:
                 evidence -= 20.0
         self.elements += 1
@@ -121,10 +130,10 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def content_evidence(text: str, linked: float, evidence: float) -> float:
-    """The classifier: above 0 for content.  Without telling elements, long text with few
-    links is content."""
-    return evidence + min(len(text) / 100, 3.0) - 1.0 - 4.0 * linked
+def content_evidence(text: str, linked: float, evidence: float, marked: bool) -> float:
+    """The classifier: above 0 for content.  On a page that marks its content, other text
+    is content only if it is long; on a plain page all text is, unless it is links."""
+    return evidence + min(len(text) / 100, 3.0) + (-1.0 if marked else 0.5) - 4.0 * linked
 
 
 def minimum_cut(terminal: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -136,44 +145,49 @@ def minimum_cut(terminal: list[float], edges: list[tuple[int, int, float]]) -> l
         near[b][a] = near[b].get(a, 0.0) + cost
     left = list(terminal)
 
-    def reached(starts: list[int]) -> tuple[dict[int, int], int | None]:
-        came, queue = {s: s for s in starts}, list(starts)
-        for node in queue:
-            if left[node] < -1e-9:
-                return came, node
-            for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        return came, None
-
-    while True:
-        came, node = reached([k for k, room in enumerate(left) if room > 1e-9])
-        if node is None:
-            return [k in came for k in range(len(terminal))]
-        path, end = [], node
-        while came[node] != node:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min([left[node], -left[end], *(near[a][b] for a, b in path)])
-        left[node] -= flow
-        left[end] += flow
-        for a, b in path:
-            near[a][b] -= flow
-            near[b][a] += flow
+    # Nodes that no longer reach the sink: they stay with the source, and no later flow needs them.
+    closed: set[int] = set()
+    for start in range(len(left)):
+        while left[start] > 1e-9 and start not in closed:
+            came, queue, end = {start: start}, [start], None
+            for node in queue:
+                if left[node] < -1e-9:
+                    end = node
+                    break
+                for other, room in near[node].items():
+                    if room > 1e-9 and other not in came and other not in closed:
+                        came[other] = node
+                        queue.append(other)
+            if end is None:
+                closed.update(came)
+                break
+            path, node = [], end
+            while node != start:
+                path.append((came[node], node))
+                node = came[node]
+            flow = min([left[start], -left[end], *(near[a][b] for a, b in path)])
+            left[start] -= flow
+            left[end] += flow
+            for a, b in path:
+                near[a][b] -= flow
+                near[b][a] += flow
+    return [k in closed for k in range(len(terminal))]
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, one to a line; empty for null or none."""
     if not html:
         return ""
+    cut_off = html.rfind("<")   # a tag that the end of the page cuts off is no text
+    if cut_off > html.rfind(">") and re.match("<[A-Za-z/!?]", html[cut_off:cut_off + 2]):
+        html = html[:cut_off]
     page = Blocks()
     page.feed(html)
     page.close()
     page.flush()
     # An article in named boilerplate is a comment or a teaser beside the main one, but where
     # all articles are inside such names, the names are of wrappers and say nothing.
-    terminal = [content_evidence(text, linked, evidence if page.unnamed else evidence - around)
+    terminal = [content_evidence(text, linked, evidence if page.unnamed else evidence - around, page.marked)
                 for text, linked, evidence, _, around in page.blocks]
     edges, last = [], {}
     for k, (*_, parent, _) in enumerate(page.blocks):
