@@ -22,10 +22,11 @@ def tokenizer_file() -> str:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the training mix takes from every document, in training order."""
+    """What the training mix takes from every document, in training order.  Documents that
+    it leaves out follow in the order of a hash, so that no task sorts all of them."""
     plan = mixing.plan_mix(read_table(spark, folder, "documents"))
     return (plan.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id")))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
