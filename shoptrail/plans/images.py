@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import masks
 from shoptrail.operators.joins import bounded_broadcast
+from shoptrail.operators.model import stratified_folds
 from shoptrail.operators.quantiles import value_ranks
 from shoptrail.operators.windows import sorted_rank
+from shoptrail.session import cut_lineage, scratch_path
 from shoptrail.sources import tables as src
+from shoptrail.sources.annotations import write_fold_files
 
 SEG_CLASSES = 12
 
@@ -142,6 +145,30 @@ def coco_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return no_img.unionByName(no_cat)
 
 
+def annotation_fold_files(spark: SparkSession, folder: str, folds: int = 5, seed: int = 42,
+                          out_path: str | None = None) -> DataFrame:
+    """Nested training and validation files for every fold of the labelled images, with
+    one row per image as read back from the validation sets.  Annotations that fit no
+    such image or no category are written to ``quarantine`` beside them, with the reason."""
+    images, anns, cats = _coco(spark, folder)
+    images = images.filter(F.col("split").isin("train", "val"))
+    dealt = stratified_folds(images.select("image_id", F.lit(0).alias("label")), folds, seed, "image_id").drop("label")
+    images = cut_lineage(images.join(dealt, "image_id"))
+    anns = anns.join(src.read_table(spark, folder, "seg_masks"), "ann_id", "left")
+    known = F.broadcast(cats.select("category_id", F.lit(True).alias("_c")))
+    checked = anns.join(images.select("image_id", F.lit(True).alias("_i")), "image_id", "left").join(known, "category_id", "left")
+    reason = F.when(F.col("_i").isNull(), "no labelled image").when(F.col("_c").isNull(), "unknown category")
+    checked = checked.select(*anns.columns, reason.alias("reason"))
+    path = out_path or scratch_path(spark, "annotation_folds")
+    checked.filter("reason is not null").write.parquet(f"{path}/quarantine")
+    read = write_fold_files(images, checked.filter("reason is null").drop("reason"), cats, f"{path}/sets").filter("part = 'validation'")
+    classes = read.select(F.inline("annotations")).groupBy("image_id").agg(
+        F.count(F.lit(1)).alias("annotations"), F.sort_array(F.collect_set(F.col("category_id") + 1)).alias("classes"))
+    return (read.select("fold", F.inline("images")).join(classes, "image_id", "left")
+            .select("image_id", "fold", "file_name", F.coalesce("annotations", F.lit(0).cast("long")).alias("annotations"),
+                    F.coalesce("classes", F.array().cast("array<int>")).alias("classes")))
+
+
 def class_presence(spark: SparkSession, folder: str) -> DataFrame:
     """12-class presence vector per image: background always 1, class k when an
     annotation of known category k - 1 exists."""
