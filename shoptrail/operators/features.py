@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoptrail.functions.calendar import (add_months, epoch_seconds, instant, lookback_bounds,
+from shoptrail.functions.calendar import (epoch_seconds, instant, lookback_bounds,
                                           parse_month)
 from shoptrail.functions.money import money_sum
 from shoptrail.functions.products import spend_band, spend_band_name
