@@ -191,10 +191,9 @@ def feature_distance(spark: SparkSession, folder: str, reference: int | None = N
         "group_id", "content", "style")
 
 
-def margin_logits(spark: SparkSession, folder: str, s: float = 45.0, m: float = 0.1) -> DataFrame:
-    """Additive angular-margin softmax loss of each labelled gallery group: the true
-    class's clamped cosine c becomes cos(acos(c) + m) (or c - m sin(pi - m) past the
-    fold point), all cosines are scaled by s, and loss = -ln softmax at the true class."""
+def _adjusted_cosines(spark: SparkSession, folder: str, m: float) -> DataFrame:
+    """Cosines of labelled gallery groups to all prototypes; the true class's clamped
+    cosine c becomes cos(acos(c) + m), or c - m sin(pi - m) past the fold point."""
     desc = power_mean_pool(spark, folder)
     cos = cosines_to(desc.filter(F.col("split") == "gallery"), "group_id", "descriptor", prototypes(desc))
     truth = desc.filter((F.col("split") == "gallery") & F.col("label").isNotNull()).select(
@@ -202,9 +201,23 @@ def margin_logits(spark: SparkSession, folder: str, s: float = 45.0, m: float =
     c = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cosine")))
     adjusted = F.when(c > F.lit(math.cos(math.pi - m)), F.cos(F.acos(c) + F.lit(m))).otherwise(
         c - F.lit(m * math.sin(math.pi - m)))
-    rows = cos.filter(F.col("cosine").isNotNull()).join(truth, "group_id").select(
+    return cos.filter(F.col("cosine").isNotNull()).join(truth, "group_id").select(
         "group_id", "_t", "label", F.when(F.col("label") == F.col("_t"), adjusted).otherwise(c).alias("_a"))
-    per = rows.groupBy("group_id", "_t").agg(
+
+
+def margin_scores(spark: SparkSession, folder: str, s: float = 45.0, m: float = 0.1) -> DataFrame:
+    """Scaled, adjusted cosines of labelled gallery groups as ``logits`` in label order,
+    with ``label`` as the place of the true class in them."""
+    per = _adjusted_cosines(spark, folder, m).groupBy("group_id", "_t").agg(
+        F.array_sort(F.collect_list(F.struct("label", (F.lit(s) * F.col("_a")).alias("z")))).alias("_s"))
+    place = F.array_position(F.transform("_s", lambda e: e["label"]), F.col("_t")).cast("int") - 1
+    return per.select("group_id", place.alias("label"), F.transform("_s", lambda e: e["z"]).alias("logits")).filter("label >= 0")
+
+
+def margin_logits(spark: SparkSession, folder: str, s: float = 45.0, m: float = 0.1) -> DataFrame:
+    """Additive angular-margin softmax loss of each labelled gallery group: all adjusted
+    cosines are scaled by s, and loss = -ln softmax at the true class."""
+    per = _adjusted_cosines(spark, folder, m).groupBy("group_id", "_t").agg(
         F.max(F.when(F.col("label") == F.col("_t"), F.col("_a"))).alias("adjusted_cosine"),
         F.max(F.lit(s) * F.col("_a")).alias("_mx"),
         F.collect_list(F.lit(s) * F.col("_a")).alias("_l"))

@@ -115,6 +115,37 @@ def oversample_classes(spark: SparkSession, folder: str, minimum: int | None = N
         .select("path", F.col("copy").cast("int"), "class18")
 
 
+def training_folds(labelled: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Every image once per fold, as 'validation' or 'training', with its number of
+    ``copies`` in that set.  All images of a person stay on one side.  Classes that are
+    rare among a fold's training images are repeated until all are equally many."""
+    images = labelled.withColumn("_p", F.element_at(F.split("path", "/"), -2))
+    people = images.select("_p", (F.col("c") * 3 + F.col("a")).alias("label")).distinct()
+    own = stratified_folds(people, folds, seed, "_p").select("_p", F.col("fold").alias("_own"))
+    dealt = cut_lineage(images.join(own, "_p").select(
+        F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"), "path", "_own", "class18",
+        F.slice("multi_hot", 5, 3).alias("age_target")))
+    training = dealt.filter("fold != _own")
+    sizes = training.groupBy("fold", "class18").agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.groupBy("fold").agg(F.max("_n").alias("_m"))
+    copies = F.floor(F.col("_m") / F.col("_n")) + (F.col("_r") < F.col("_m") % F.col("_n")).cast("int")
+    repeated = (sorted_rank(training, ["fold", "class18"], "path", "_r").join(F.broadcast(sizes.join(largest, "fold")), ["fold", "class18"])
+                .withColumn("role", F.lit("training")).withColumn("copies", copies.cast("int")))
+    once = dealt.filter("fold = _own").withColumn("role", F.lit("validation")).withColumn("copies", F.lit(1))
+    columns = ["fold", "path", "role", "copies", "class18", "age_target"]
+    return once.select(*columns).unionByName(repeated.select(*columns))
+
+
+def image_training_folds(spark: SparkSession, folder: str, folds: int = 5, seed: int = 42, out_path: str | None = None) -> DataFrame:
+    """Cross-validation sets of the labelled images (see ``training_folds``).  The training
+    and validation manifest of each fold, copies written out, stand under ``out_path``."""
+    sets = cut_lineage(training_folds(label_manifest(spark, folder), folds, seed))
+    path = out_path or scratch_path(spark, "image_folds")
+    (sets.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies", "copy")
+     .write.partitionBy("fold", "role").parquet(path))
+    return sets
+
+
 def _coco(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (src.read_table(spark, folder, "seg_images"), src.read_table(spark, folder, "seg_annotations"),
             src.read_table(spark, folder, "seg_categories"))

@@ -14,6 +14,7 @@ from shoptrail.functions.calendar import shift_month
 from shoptrail.operators import features as feat
 from shoptrail.operators import labels as lab
 from shoptrail.operators import model as mdl
+from shoptrail.operators.drift import feature_drift as drift
 from shoptrail.operators.metrics import roc_auc
 from shoptrail.operators.prep import encode_strings
 from shoptrail.session import cut_lineage, scratch_path
@@ -59,7 +60,7 @@ def month_features(lines: DataFrame, months: list[str], periods: list[feat.Perio
     out = feat.activity_of_months(lines, months).join(per_cust, ["_month", "customer_id"], "left")
     all_names = [f"p{p.label}_{n}" for p in periods for n in names]
     return out.select("_month", "customer_id", F.coalesce(arr, F.array_repeat(F.lit(None).cast("double"), len(all_names)))
-                      .alias("_blocks"), "count_m", "sum_m", "mean_m", "band_name"), all_names
+                      .alias("_blocks"), "count_m", "sum_m", "mean_m", "band", "band_name"), all_names
 
 
 def raw_frames(lines: DataFrame, train_month: str, test_month: str,
@@ -252,6 +253,46 @@ def purchase_backtest(spark: SparkSession, folder: str, months: tuple[str, ...]
                     F.coalesce("positives", F.lit(0)).alias("positives"), "auc", "baseline_auc"))
 
 
+def feature_drift(spark: SparkSession, folder: str, target_month: str = TARGET_MONTH) -> DataFrame:
+    """Whether the features of the month to be scored still look like those of the month
+    before it, on which the model is trained.  Nothing is filled in."""
+    train_month = shift_month(target_month, -1)
+    both, names = month_features(src.order_lines(spark, folder), [train_month, target_month], feat.DEFAULT_PERIODS)
+    names = names + ["count_m", "sum_m", "mean_m", "band"]
+    rows = cut_lineage(both.select("_month", F.concat("_blocks", F.array(*[F.col(c).cast("double") for c in names[-4:]])).alias("features")))
+    return drift(rows.filter(F.col("_month") == train_month), rows.filter(F.col("_month") == target_month), names, names)
+
+
+def feature_groups(names: list[str]) -> dict[str, set[str]]:
+    """Groups of the purchase model's features, which may overlap."""
+    base = {n: n if n in ACTIVITY else n.split("_", 2)[2] for n in names}     # without the period
+    having = lambda test: {n for n, own in base.items() if test(n, own)}
+    return {
+        "history": having(lambda n, own: n.startswith("pm22_0_")),
+        "running_sums": having(lambda n, own: own.startswith("cum_")),
+        "order_times": having(lambda n, own: own in ("order_ts_first", "order_ts_last")),
+        "differences": having(lambda n, own: own.startswith(tuple(f"{c}_" for c in feat.DIFF_COLUMNS))),
+        "spread": having(lambda n, own: own.endswith(("_range", "_iqr"))),
+        "activity": set(ACTIVITY),
+    }
+
+
+def feature_group_ablation(spark: SparkSession, folder: str, target_month: str = TARGET_MONTH, k: int = 10,
+                           params: mdl.BoostParams | None = None) -> DataFrame:
+    """What each group of features adds: pooled out-of-fold AUC of models trained without
+    it, beside that of all features.  Customers and folds are the same throughout, and
+    the trees of all these models grow together."""
+    fr = _frames(spark, folder, target_month)
+    left_out = {"none": set(), **feature_groups(fr.feature_names)}
+    kept = [[i for i, n in enumerate(fr.feature_names) if n not in group] for group in left_out.values()]
+    pick = lambda places: F.transform(F.lit(places), lambda i: F.get("features", i)).alias("features")
+    frames = [fr.train.select("customer_id", pick(places)) for places in kept]
+    trained = mdl.cross_validate(frames, [mdl.with_folds([fr.train], [k])] * len(frames), [k], params)
+    oof = reduce(DataFrame.unionByName, [trained.oof(n).withColumn("left_out", F.lit(name)) for n, name in enumerate(left_out)])
+    sizes = spark.createDataFrame([(name, len(places)) for name, places in zip(left_out, kept)], "left_out string, features int")
+    return sizes.join(roc_auc(oof, "label", "score", ["left_out"]).select("left_out", "auc"), "left_out", "left")
+
+
 def ingest_order_log(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Declared-schema load of the purchase log into a month-partitioned table, with
     quarantine and row-count reconciliation; returns the written table."""

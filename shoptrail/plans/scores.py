@@ -23,6 +23,11 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_table(spark, folder, "class_scores").dropDuplicates(["item_id", "task", "model"])
 
 
+def class_score_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per item, task and model."""
+    return _scores(spark, folder)
+
+
 def _usable(df: DataFrame) -> DataFrame:
     """Labelled rows with no NaN logit and a label inside the logit range."""
     return df.filter(F.col("label").isNotNull() & ~has_nan("logits") & (F.col("label") >= 0)
@@ -418,13 +423,18 @@ def mask_strings(classes: DataFrame) -> DataFrame:
                       .alias("prediction_string"))
 
 
-def mask_ensemble_submission(spark: SparkSession, folder: str, heads: int = 5, out_path: str | None = None) -> DataFrame:
-    """Ensemble mask string per test image (4 x 4 from the 8 x 8 grid), also written as a
-    header CSV under the shared checkpoint folder or ``out_path``."""
+def test_masks(spark: SparkSession, folder: str, pixels: DataFrame, heads: int = 5) -> DataFrame:
+    """Ensemble mask string of every test image (4 x 4 from the 8 x 8 grid)."""
     images = src.read_table(spark, folder, "seg_images").filter(F.col("split") == "test").select("image_id", "file_name")
-    px = _pixels(spark, folder).join(images.select("image_id"), "image_id", "left_semi")
-    sub = mask_strings(resize_masks(ensemble_classes(px, heads), 8, 8, 4, 4)).join(images, "image_id").select(
+    px = pixels.join(images.select("image_id"), "image_id", "left_semi")
+    return mask_strings(resize_masks(ensemble_classes(px, heads), 8, 8, 4, 4)).join(images, "image_id").select(
         "image_id", "file_name", "prediction_string")
+
+
+def mask_ensemble_submission(spark: SparkSession, folder: str, heads: int = 5, out_path: str | None = None) -> DataFrame:
+    """Ensemble mask string per test image, also written as a header CSV under the shared
+    checkpoint folder or ``out_path``."""
+    sub = test_masks(spark, folder, _pixels(spark, folder), heads)
     path = out_path or scratch_path(spark, "mask_submission")
     write_table(sub, path, "csv")
     return sub
