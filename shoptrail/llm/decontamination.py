@@ -8,16 +8,20 @@ are merged into spans of words to remove.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.llm.components import written
 from shoptrail.llm.phrase_index import PhraseIndex
 from shoptrail.llm.words import LETTERS, letter_words
 
@@ -92,40 +96,88 @@ def _shards(texts: pa.Array) -> Iterator[list[bytes | None]]:
     yield shard
 
 
-def _search(texts: pa.Array, blocks: list) -> Iterator[tuple[bytes | None, int, list[tuple[int, int]], list[str]]]:
-    """Text, number of words, hit spans and items of every document."""
+class Found(NamedTuple):
+    """A document after a search."""
+    text: bytes | None
+    n_words: int
+    spans: list[tuple[int, int]]
+    items: list[str]
+
+
+def _search(texts: pa.Array, block: Phrases, earlier: Iterable[dict]) -> Iterator[Found]:
+    """What the block's phrases find in every document, with what ``earlier`` blocks found."""
+    number, earlier = block.vocabulary.get, iter(earlier)
     for shard in _shards(texts):
-        hits, items = None, [set() for _ in shard]
-        for block in blocks:
-            number, docs = block.vocabulary.get, []
-            for text in shard:
-                words = letter_words(text)
-                docs.append(np.fromiter(map(number, words, repeat(0)), np.int32, len(words)))
-            hit, found = block.search(docs)
-            hits = hit if hits is None else hits | hit
-            items = [a | b for a, b in zip(items, found)]
-        if hits is None:
-            docs, hits = [letter_words(text) for text in shard], np.zeros(0, bool)
+        docs = []
+        for text in shard:
+            words = letter_words(text)
+            docs.append(np.fromiter(map(number, words, repeat(0)), np.int32, len(words)))
+        hits, items = block.search(docs)
         end = 0
-        for text, doc, names in zip(shard, docs, items):
+        for text, doc, names, known in zip(shard, docs, items, earlier):
             start, end = end, end + len(doc)
-            yield text, len(doc), _spans(hits[start:end]), sorted(n for n in names if n is not None)
+            hit = hits[start:end]
+            for span in known["spans"]:
+                hit[span["first"]:span["end"]] = True
+            yield Found(text, len(doc), _spans(hit), sorted({*names, *known["items"]} - {None}))
 
 
-def _phrase_blocks(benchmark: DataFrame):
-    """The benchmark's phrases on every executor, in blocks of bounded size that are
-    searched one after the other."""
+def _phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
+    """The benchmark's phrases in blocks of bounded size, at least one."""
     rows = benchmark.filter(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    blocks, items, held = [], [], 0
+    items, held, first = [], 0, True
     for name, text in rows.toLocalIterator():
         items.append((name, bytes(text)))
         held += len(text)
         if held >= BLOCK_BYTES:
-            blocks.append(Phrases(items))
-            items, held = [], 0
-    if items:
-        blocks.append(Phrases(items))
-    return benchmark.sparkSession.sparkContext.broadcast(blocks)
+            yield Phrases(items)
+            items, held, first = [], 0, False
+    if items or first:
+        yield Phrases(items)
+
+
+SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+
+
+def _span_array(found: list[Found]) -> pa.Array:
+    return pa.array([[{"first": a, "end": b} for a, b in f.spans] for f in found], SPANS)
+
+
+def _search_all(docs: DataFrame, benchmark: DataFrame, finish: Callable[[pa.RecordBatch, list[Found]], pa.RecordBatch],
+                schema: T.StructType | str) -> DataFrame:
+    """``finish`` applied to the documents and all that was found in them.
+
+    The driver and every task hold one block of phrases at a time.  A benchmark of more
+    blocks takes one pass over the documents for each; what the passes before found
+    stands beside the documents in a written table."""
+    spark, width, text_at = docs.sparkSession, len(docs.columns), docs.columns.index("text")
+    state = f"found_{uuid.uuid4().hex}"
+    span = T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType())])
+    marked = T.StructType([*docs.schema.fields, T.StructField(state, T.StructType([
+        T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType()))]))])
+
+    def mark(batch: pa.RecordBatch, found: list[Found]) -> pa.RecordBatch:
+        both = pa.StructArray.from_arrays([_span_array(found), pa.array([f.items for f in found], pa.list_(pa.string()))], ["spans", "items"])
+        return pa.RecordBatch.from_arrays([*batch.columns[:width], both], [*batch.schema.names[:width], state])
+
+    def search_with(phrases: Phrases, then: Callable) -> tuple[Broadcast, Callable]:
+        shared = spark.sparkContext.broadcast(phrases)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                earlier = batch.column(width).to_pylist() if batch.num_columns > width else repeat({"spans": [], "items": []})
+                yield then(batch, list(_search(batch.column(text_at).cast(pa.binary()), shared.value, earlier)))
+
+        return shared, search
+
+    blocks = _phrase_blocks(benchmark)
+    phrases = next(blocks)
+    for following in blocks:
+        shared, search = search_with(phrases, mark)
+        docs = written(docs.mapInArrow(search, marked), "benchmark_hits")
+        shared.unpersist()
+        phrases = following
+    return docs.mapInArrow(search_with(phrases, finish)[1], schema)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -138,19 +190,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without an id mark words but are not listed.  Rows repeated in a table are treated
     one by one; items of the same id count as one.
     """
-    blocks = _phrase_blocks(benchmark)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(n, spans, items) for _, n, spans, items in _search(batch.column(1), blocks.value)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([x[0] for x in found], pa.int64()),
-                pa.array([[{"first": a, "end": b} for a, b in x[1]] for x in found],
-                         pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                pa.array([x[2] for x in found], pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+    def rows(batch: pa.RecordBatch, found: list[Found]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([f.n_words for f in found], pa.int64()), _span_array(found),
+            pa.array([f.items for f in found], pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        search, "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return _search_all(texts, benchmark, rows, "doc_id long, n_words long, spans array<struct<first:long,end:long>>, items array<string>")
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -166,18 +212,14 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the benchmark passages cut out of ``text`` (and ``n_chars``, where
     there is such a column, counted anew).  A document that consists of nothing else is
     dropped; documents without a passage come through as they are."""
-    blocks = _phrase_blocks(benchmark)
     columns = docs.columns
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keep = [], []
-            for text, n, spans, _ in _search(batch.column(columns.index("text")).cast(pa.binary()), blocks.value):
-                texts.append(_cut(text, spans) if spans else text)
-                keep.append(sum(b - a for a, b in spans) < n or not spans)
-            texts = pa.array(texts, pa.binary()).cast(pa.string())
-            changed = {"text": texts, "n_chars": pc.utf8_length(texts)}
-            arrays = [changed[c].cast(batch.schema.field(c).type) if c in changed else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
-
-    return docs.mapInArrow(cut, T.StructType(docs.schema.fields))
+    def cut(batch: pa.RecordBatch, found: list[Found]) -> pa.RecordBatch:
+        texts = pa.array([_cut(f.text, f.spans) if f.spans else f.text for f in found], pa.binary()).cast(pa.string())
+        keep = [sum(b - a for a, b in f.spans) < f.n_words or not f.spans for f in found]
+        changed = {"text": texts, "n_chars": pc.utf8_length(texts)}
+        fields = [batch.schema.field(n) for n in range(len(columns))]
+        arrays = [changed[c].cast(f.type) if c in changed else batch.column(n) for n, (c, f) in enumerate(zip(columns, fields))]
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields)).filter(pa.array(keep, pa.bool_()))
+
+    return _search_all(docs, benchmark, cut, T.StructType(docs.schema.fields))

@@ -183,6 +183,36 @@ def test_benchmark_text_is_found_and_cut(spark):
     assert decontamination.benchmark_hits(docs, benchmark.limit(0)).filter("size(spans) > 0").count() == 0
 
 
+def test_benchmark_search_against_plain_windows_in_any_number_of_blocks(spark, monkeypatch):
+    """Texts over four words, so that short items and whole windows occur often."""
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choices("abcd", k=n))
+    items = [(i, text(rng.choice([3, 5, 9, 10, 12]))) for i in range(25)] + [(25, None), (26, " . ")]
+    texts = [(i, text(rng.randrange(60))) for i in range(60)] + [(60, items[4][1]), (60, items[4][1]), (61, None)]
+    want = {}
+    for doc, body in texts:
+        words, hit, found = (body or "").split(), set(), set()
+        for item, phrase in items:
+            phrase = (phrase or "").replace(".", "").split()
+            size = min(10, len(phrase))
+            windows = {tuple(phrase[k:k + size]) for k in range(len(phrase) - size + 1)} if phrase else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    found.add(str(item))
+        want[doc] = (len(words), hit, sorted(found))
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    cuts = []
+    for size in (1 << 20, 60):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        rows = decontamination.benchmark_hits(docs, benchmark).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            assert (r.n_words, {w for s in r.spans for w in range(s.first, s.end)}, r["items"]) == want[r.doc_id]
+        cuts.append(sorted(map(str, decontamination.remove_benchmark_text(docs, benchmark).collect())))
+    assert cuts[0] == cuts[1]
+
+
 def test_repeated_passages_go_after_their_first_place(spark):
     long, parts = prose(1, 60), [prose(2, 20), prose(3, 20), prose(4, 20)]
     texts = [(1, f"{prose(10, 9)}\n{long}\n{prose(11, 70)}"), (2, "\n".join([prose(12, 30), *parts, prose(13, 8)])),
