@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.functions.arrays import as_double
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.similarity import cosine_topk, ivf_topk
 from shoptrail.sources import tables as src
@@ -151,14 +152,11 @@ def retrieval_accuracy(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 def gram(vectors: DataFrame) -> DataFrame:
     """Per group, g(i, j) = mean over rows of x_i x_j for channel pairs i <= j."""
-    width = vectors.select(F.max(F.size("embedding"))).first()[0] or 0
-    pairs = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                  lambda i: F.transform(F.sequence(i, F.lit(width - 1)),
-                                                        lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    e = F.col("embedding").cast("array<double>")
-    cells = vectors.select("group_id", e.alias("_e"), F.explode(pairs).alias("_p")).select(
-        "group_id", F.col("_p.i").alias("i"), F.col("_p.j").alias("j"),
-        (F.element_at("_e", F.col("_p.i") + 1) * F.element_at("_e", F.col("_p.j") + 1)).alias("_x"))
+    # Only the products leave a row, not copies of its vector.
+    from_i = lambda x, i: F.transform(F.slice("_e", i + 1, F.size("_e")), lambda y, k: F.struct(
+        i.alias("i"), (i + k).alias("j"), (x * y).alias("_x")))
+    cells = (vectors.select("group_id", as_double("embedding").alias("_e"))
+             .select("group_id", F.inline(F.flatten(F.transform("_e", from_i)))))
     return cells.groupBy("group_id", "i", "j").agg(F.avg("_x").alias("g"))
 
 
