@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.session import scratch_path
-from shoptrail.sources.tables import INPUT_EVENTS_SCHEMA, ORDER_LINES_SCHEMA
+from shoptrail.sources.tables import INPUT_EVENTS_SCHEMA, ORDER_LINES_SCHEMA, table_path
 
 
 def change_writer(path: str):
@@ -32,22 +32,25 @@ def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str])
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def _file_stream(spark: SparkSession, schema: T.StructType, source: str, pattern: str | None, max_files: int):
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(source)
+def _file_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+
+
+def table_source(folder: str, name: str) -> str:
+    """A table of a folder as the source of a file stream, be it one file or a folder of
+    part files.  A stream takes a single file only by a pattern that matches it."""
+    return table_path(folder, f"{{{name}}}")
 
 
 def monthly_spend_query(spark: SparkSession, source: str, checkpoint: str, changes: str,
-                        max_files: int = 1, pattern: str | None = None):
+                        max_files: int = 1):
     """Start the streaming monthly spend per (customer, month), with late lines updating
     their own month.  Two stateful queries share the source: one keeps total and line
     count per key; the other deduplicates (customer, month, order) and counts distinct
     orders, so order state is spread by order id rather than held per customer.
     Returns the list of StreamingQuery objects."""
     def lines():
-        stream = _file_stream(spark, ORDER_LINES_SCHEMA, source, pattern, max_files)
+        stream = _file_stream(spark, ORDER_LINES_SCHEMA, source, max_files)
         return stream.filter(F.col("customer_id").isNotNull()).select(
             "customer_id", F.date_format("order_date", "yyyy-MM").alias("year_month"), "total", "order_id")
 
@@ -71,12 +74,11 @@ def monthly_spend_table(spark: SparkSession, changes: str) -> DataFrame:
     return totals.join(orders, keys).select(*keys, "total", "lines", "orders")
 
 
-def event_counts_query(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files: int = 1,
-                       pattern: str | None = None):
+def event_counts_query(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files: int = 1):
     """Start the streaming per-(session, channel) profile: distinct events, largest seq
     and mean interval of distinct events.  Resent rows are dropped by streaming
     deduplication on every column, so a repeat in a later batch is not counted."""
-    stream = _file_stream(spark, INPUT_EVENTS_SCHEMA, source, pattern, max_files)
+    stream = _file_stream(spark, INPUT_EVENTS_SCHEMA, source, max_files)
     distinct = stream.dropDuplicates(list(INPUT_EVENTS_SCHEMA.names))
     agg = distinct.groupBy("session_id", "channel").agg(
         F.count(F.lit(1)).alias("events"), F.max("seq").alias("max_seq"), F.avg("timeInterval").alias("mean_interval"))
@@ -96,10 +98,9 @@ def monthly_spend_stream(spark: SparkSession, folder: str, source: str | None =
                          work: str | None = None) -> DataFrame:
     """Consume the purchase log as a stream to its end and return the current
     (customer, month) table.  ``source`` is a landing folder of log files; by default
-    the log's own Parquet file in ``folder``."""
+    the log's own table in ``folder``."""
     work = work or scratch_path(spark, "monthly_spend_stream")
-    pattern = None if source else "order_lines.parquet"
-    q = monthly_spend_query(spark, source or folder, f"{work}/checkpoint", f"{work}/changes", pattern=pattern)
+    q = monthly_spend_query(spark, source or table_source(folder, "order_lines"), f"{work}/checkpoint", f"{work}/changes")
     run_to_end(q)
     return monthly_spend_table(spark, f"{work}/changes")
 
@@ -109,8 +110,7 @@ def event_counts_stream(spark: SparkSession, folder: str, source: str | None = N
     """Consume the input-event log as a stream to its end and return the current
     (session, channel) profile table."""
     work = work or scratch_path(spark, "event_counts_stream")
-    pattern = None if source else "input_events.parquet"
-    q = event_counts_query(spark, source or folder, f"{work}/checkpoint", f"{work}/changes", pattern=pattern)
+    q = event_counts_query(spark, source or table_source(folder, "input_events"), f"{work}/checkpoint", f"{work}/changes")
     run_to_end(q)
     return latest(spark, f"{work}/changes", ["session_id", "channel"], ["events", "max_seq", "mean_interval"])
 

@@ -7,6 +7,7 @@ import os
 
 from shoptrail.session import scratch_path
 from shoptrail.sources.ingest import ingest
+from shoptrail.sources.tables import INPUT_EVENTS_SCHEMA
 from shoptrail.streaming import jobs
 from tests.conftest import WORKED, lines_frame
 
@@ -54,6 +55,16 @@ def test_monthly_spend_stream_with_late_lines_and_restart(spark):
     assert got[(4, "2011-11")] == (500.0, 1, 1)
 
 
+def test_streams_read_tables_of_several_part_files(spark):
+    folder = scratch_path(spark, "stream_tables")
+    # made-up input events; the first one was sent twice
+    events = [(1, "mouse", 1, 0, 2.0), (1, "mouse", 1, 0, 2.0), (1, "mouse", 2, 0, 4.0), (2, "keyboard", 5, 1, None)]
+    rows = [(*e, None, None, None, None, None) for e in events]
+    spark.createDataFrame(rows, INPUT_EVENTS_SCHEMA).repartition(2).write.parquet(f"{folder}/input_events.parquet")
+    assert sorted(tuple(r) for r in jobs.event_counts_stream(spark, folder).collect()) == [
+        (1, "mouse", 2, 2, 3.0), (2, "keyboard", 1, 5, None)]
+
+
 def test_month_partitioned_log_prunes_and_matches(spark, medium):
     from pyspark.sql import functions as F
 
