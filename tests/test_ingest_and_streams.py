@@ -57,10 +57,14 @@ def test_monthly_spend_stream_with_late_lines_and_restart(spark):
 
 def test_streams_read_tables_of_several_part_files(spark):
     folder = scratch_path(spark, "stream_tables")
+    lines_frame(spark, WORKED).repartition(3).write.parquet(f"{folder}/order_lines.parquet")
     # made-up input events; the first one was sent twice
     events = [(1, "mouse", 1, 0, 2.0), (1, "mouse", 1, 0, 2.0), (1, "mouse", 2, 0, 4.0), (2, "keyboard", 5, 1, None)]
     rows = [(*e, None, None, None, None, None) for e in events]
     spark.createDataFrame(rows, INPUT_EVENTS_SCHEMA).repartition(2).write.parquet(f"{folder}/input_events.parquet")
+    spend = {(r.customer_id, r.year_month): (r.total, r.lines, r.orders)
+             for r in jobs.monthly_spend_stream(spark, folder).collect()}
+    assert spend[(1, "2011-10")] == (120.0, 4, 2) and sum(lines for _, lines, _ in spend.values()) == len(WORKED)
     assert sorted(tuple(r) for r in jobs.event_counts_stream(spark, folder).collect()) == [
         (1, "mouse", 2, 2, 3.0), (2, "keyboard", 1, 5, None)]
 
