@@ -14,6 +14,7 @@ from shoptrail.operators import lines as ln
 from shoptrail.operators import metrics as mt
 from shoptrail.operators.windows import running_sums
 from shoptrail.plans import events, images, series
+from tests.conftest import lines_frame
 
 
 def by_customer(df, col):
@@ -202,3 +203,12 @@ def test_attributes_without_an_age_prediction_give_no_answer(spark):
     scores = spark.createDataFrame([(i, t, "m", "test", v) for i, t, v in rows],
                                    "item_id long, task string, model string, split string, logits array<double>")
     assert dict(combine_attributes(scores, "test").collect()) == {1: None, 2: 8}
+
+
+def test_lines_without_customer_do_not_count_as_a_large_customer(spark, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.features.DIRECT_PERCENTILE_ROWS", 3)
+    day = dt.datetime(2011, 10, 5, 9)
+    rows = [(100 * n, f"{n}", f"{n}", day, None if n < 8 else n % 3, 1, 1.0, 1.0) for n in range(16)]
+    tagged = lines_frame(spark, rows).withColumn("period", F.lit("d7_0"))
+    assert feat.probe_sizes(tagged, block_rows=4) == (False, True)
+    assert feat.probe_sizes(tagged, block_rows=2) == (True, True)
