@@ -32,8 +32,14 @@ def latest(spark: SparkSession, path: str, keys: list[str], columns: list[str])
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def _file_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int):
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+# Bytes of files that one batch takes, about.  Every batch loads and saves all state
+# partitions, so many small files are read together.
+BATCH_BYTES = 1 << 30
+
+
+def _file_stream(spark: SparkSession, schema: T.StructType, source: str, max_files: int | None):
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def table_source(folder: str, name: str) -> str:
@@ -43,7 +49,7 @@ def table_source(folder: str, name: str) -> str:
 
 
 def monthly_spend_query(spark: SparkSession, source: str, checkpoint: str, changes: str,
-                        max_files: int = 1):
+                        max_files: int | None = None):
     """Start the streaming monthly spend per (customer, month), with late lines updating
     their own month.  Two stateful queries share the source: one keeps total and line
     count per key; the other deduplicates (customer, month, order) and counts distinct
@@ -74,7 +80,7 @@ def monthly_spend_table(spark: SparkSession, changes: str) -> DataFrame:
     return totals.join(orders, keys).select(*keys, "total", "lines", "orders")
 
 
-def event_counts_query(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files: int = 1):
+def event_counts_query(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files: int | None = None):
     """Start the streaming per-(session, channel) profile: distinct events, largest seq
     and mean interval of distinct events.  Resent rows are dropped by streaming
     deduplication on every column, so a repeat in a later batch is not counted."""

@@ -69,6 +69,14 @@ def test_streams_read_tables_of_several_part_files(spark):
         (1, "mouse", 2, 2, 3.0), (2, "keyboard", 1, 5, None)]
 
 
+def test_small_part_files_share_a_batch(spark):
+    work = scratch_path(spark, "stream_batches")
+    lines_frame(spark, WORKED).repartition(3).write.parquet(f"{work}/order_lines.parquet")
+    assert jobs.monthly_spend_stream(spark, work, work=work).count()
+    for changes in ("totals", "orders"):
+        assert [r.batch_id for r in spark.read.parquet(f"{work}/changes/{changes}").select("batch_id").distinct().collect()] == [0]
+
+
 def test_month_partitioned_log_prunes_and_matches(spark, medium):
     from pyspark.sql import functions as F
 
