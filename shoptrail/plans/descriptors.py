@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 from shoptrail.functions.arrays import as_double
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.similarity import cosine_topk, ivf_topk
+from shoptrail.session import cut_lineage
 from shoptrail.sources import tables as src
 
 # Largest number of class prototypes shipped to the tasks as a matrix.
 PROTOTYPE_LIMIT = 100_000
+# Rows of a group whose products one task adds up, at most.
+GRAM_ROWS = 10_000
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,13 +154,38 @@ def retrieval_accuracy(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 
 def gram(vectors: DataFrame) -> DataFrame:
-    """Per group, g(i, j) = mean over rows of x_i x_j for channel pairs i <= j."""
+    """Per group, g(i, j) = mean over rows of x_i x_j for channel pairs i <= j.
+
+    A group's vectors are far smaller than their products, so they meet in one task and
+    only the means leave it.  Groups of more than ``GRAM_ROWS`` rows, with missing values
+    or with vectors of several lengths add up their products where the rows are."""
+    rows = vectors.select("group_id", as_double("embedding").alias("_e")).filter("_e is not null")
+    size = F.size("_e")
+    apart = (rows.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"), F.min(size).alias("_least"), F.max(size).alias("_most"),
+                                          F.max(F.exists("_e", lambda x: x.isNull())).alias("_gaps"))
+             .filter(F.col("group_id").isNull() | (F.col("_n") > GRAM_ROWS) | (F.col("_least") < F.greatest("_most", F.lit(1))) | F.col("_gaps"))
+             .select(F.col("group_id").alias("_g")))
+    apart = bounded_broadcast(cut_lineage(apart))
+    same = F.col("group_id").eqNullSafe(F.col("_g"))
+
+    def products(table):
+        # Self-contained: executors need only numpy and pyarrow.
+        import numpy as np
+        import pyarrow as pa
+        vectors = pa.concat_arrays(table["_e"].chunks)
+        x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+        i, j = np.triu_indices(x.shape[1])
+        return pa.table({"group_id": pa.repeat(table["group_id"][0], len(i)), "i": i.astype(np.int32), "j": j.astype(np.int32),
+                         "g": (x.T @ x / len(x))[i, j]})
+
+    schema = T.StructType([vectors.schema["group_id"], T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
+                           T.StructField("g", T.DoubleType())])
+    whole = rows.join(apart, same, "left_anti").groupBy("group_id").applyInArrow(products, schema)
     # Only the products leave a row, not copies of its vector.
     from_i = lambda x, i: F.transform(F.slice("_e", i + 1, F.size("_e")), lambda y, k: F.struct(
         i.alias("i"), (i + k).alias("j"), (x * y).alias("_x")))
-    cells = (vectors.select("group_id", as_double("embedding").alias("_e"))
-             .select("group_id", F.inline(F.flatten(F.transform("_e", from_i)))))
-    return cells.groupBy("group_id", "i", "j").agg(F.avg("_x").alias("g"))
+    cells = rows.join(apart, same, "left_semi").select("group_id", F.inline(F.flatten(F.transform("_e", from_i))))
+    return whole.unionByName(cells.groupBy("group_id", "i", "j").agg(F.avg("_x").alias("g")))
 
 
 def gram_matrices(spark: SparkSession, folder: str) -> DataFrame:
