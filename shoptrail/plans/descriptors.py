@@ -205,11 +205,10 @@ def feature_distance(spark: SparkSession, folder: str, reference: int | None = N
         "group_id", F.aggregate(F.zip_with(F.col("embedding").cast("array<double>"), F.col("_r").cast("array<double>"),
                                            lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x).alias("_sq"))
     content = matched.groupBy("group_id").agg((F.sum("_sq") / (F.lit(float(width)) * F.count(F.lit(1)))).alias("content"))
-    g = gram(vec)
-    g_ref = g.filter(F.col("group_id") == F.lit(ref)).select("i", "j", F.col("g").alias("_gr"))
-    g_oth = g.filter(F.col("group_id") != F.lit(ref))
+    g_ref = gram(vec.filter(F.col("group_id") == F.lit(ref))).select("i", "j", F.col("g").alias("_gr"))
+    g_oth = gram(others)
     weight = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.lit(2.0))
-    style = (g_oth.join(g_ref, ["i", "j"])
+    style = (g_oth.join(bounded_broadcast(g_ref), ["i", "j"])
              .groupBy("group_id").agg((F.sum(weight * (F.col("g") - F.col("_gr")) ** 2) /
                                        F.lit(4.0 * float(width) ** 2)).alias("style")))
     groups = others.select("group_id").distinct()
