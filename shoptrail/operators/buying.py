@@ -3,6 +3,8 @@ buying cycles."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from shoptrail.functions.products import base_product
 from shoptrail.operators.joins import bounded_broadcast
 from shoptrail.operators.lines import drop_service_codes
 from shoptrail.operators.windows import sorted_rank
+from shoptrail.session import cut_lineage
+
+CUSTOMER_ROWS = 10_000        # customers of a block, about
+CANDIDATE_BLOCKS = 12         # blocks that even few items are dealt into
+CLOSENESS_CELLS = 1 << 25     # cells of the closeness matrix in one task at most, about
 
 
 def purchases(lines: DataFrame, codes: DataFrame) -> DataFrame:
@@ -35,14 +42,53 @@ def closeness(bought: DataFrame) -> DataFrame:
 def recommend(bought: DataFrame, k: int = 10) -> DataFrame:
     """Per customer, the ``k`` items never bought that are closest to all those bought:
     ``customer_id``, ``rank``, ``item``, ``score``.  Fewer rows where fewer items have
-    any closeness; equal scores go by item."""
-    owned = bought.filter("customer_id is not null").select("customer_id", "item").distinct()
-    scored = (owned.join(bounded_broadcast(closeness(bought)), "item").groupBy("customer_id", F.col("other").alias("item"))
-              .agg(F.round(F.sum("closeness"), 6).alias("score")).filter("score > 0")
-              .join(owned, ["customer_id", "item"], "left_anti"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    any closeness; equal scores go by item.
+
+    Customers and candidate items are dealt into blocks.  A task adds up, for the customers
+    of one block, the rows of the closeness matrix of what they own, and passes on only
+    their best candidates of its block."""
+    items = sorted_rank(bought.filter("item is not null").select("item").distinct(), [], "item", "_i")
+    items = cut_lineage(items.select("item", F.col("_i").cast("int").alias("_i")))
+    coded = cut_lineage(bought.join(bounded_broadcast(items), "item").select("customer_id", "order_id", F.col("_i").alias("item")).distinct())
+    owned = coded.filter("customer_id is not null").groupBy("customer_id").agg(F.collect_set("item").alias("owned"))
+    n_items, customers = items.count(), owned.count()
+    blocks = max(CANDIDATE_BLOCKS, -(-n_items ** 2 // CLOSENESS_CELLS))
+    groups = max(1, -(-customers // CUSTOMER_ROWS))
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = owned.select(F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int").alias("_group"), "customer_id", "owned", upto(blocks).alias("_block"))
+    close = closeness(coded).select(upto(groups).alias("_group"), "item", "other", "closeness", F.pmod("other", F.lit(blocks)).alias("_block"))
+
+    def best(asked: pa.Table, close: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0), np.empty(0))]
+        if len(asked) and len(close):
+            block = asked.column("_block")[0].as_py()
+            rows, at = np.unique(close.column("item").to_numpy(), return_inverse=True)
+            matrix = np.zeros((len(rows) + 1, -(-(n_items - block) // blocks)))      # the last row is for items close to none
+            matrix[at, close.column("other").to_numpy() // blocks] = close.column("closeness").to_numpy()
+            place = np.full(n_items, len(rows))
+            place[rows] = np.arange(len(rows))
+            width, step = matrix.shape[1], max(1, CLOSENESS_CELLS // 8 // len(matrix))
+            for part in asked.select(["customer_id", "owned"]).combine_chunks().to_batches(step):
+                own, who = part.column(1).flatten().to_numpy(), np.repeat(np.arange(len(part)), part.column(1).value_lengths())
+                owns = np.zeros((len(part), len(matrix)))
+                owns[who, place[own]] = 1
+                # Rounded half up; the small term keeps halves up however their sum was rounded.
+                score = np.floor(owns @ matrix * 1e6 + 0.500001)
+                here = own % blocks == block
+                score[who[here], own[here] // blocks] = 0
+                order = score * width - np.arange(width)      # equal scores go by item
+                top = np.argpartition(-order, min(k, width) - 1)[:, :k]
+                customer, nth = np.nonzero(np.take_along_axis(score, top, 1))
+                other = top[customer, nth]
+                found.append((part.column(0).to_numpy()[customer], other * blocks + block, score[customer, other] / 1e6))
+        return pa.table({name: np.concatenate(column).astype(kind) for name, kind, column in
+                         zip(("customer_id", "_i", "score"), (np.int64, np.int32, np.float64), zip(*found))})
+
+    pair = ("_group", "_block")
+    scored = asked.groupBy(*pair).cogroup(close.groupBy(*pair)).applyInArrow(best, "customer_id long, _i int, score double")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "_i")
     return (scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
-            .select("customer_id", "rank", "item", "score"))
+            .join(bounded_broadcast(items), "_i").select("customer_id", "rank", "item", "score"))
 
 
 def best_seller_hits(before: DataFrame, after: DataFrame, k: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from shoptrail.functions.calendar import parse_month
 from shoptrail.operators import buying
 from shoptrail.operators.lines import month_slice
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.session import scratch_path
+from shoptrail.session import cut_lineage, scratch_path
 from shoptrail.sources import tables as src
 
 
@@ -23,7 +23,9 @@ def product_recommendations(spark: SparkSession, folder: str, month: str = "2011
     the best-selling items that they had not bought.  New customers have no list of the
     first kind and count as missed there."""
     lines, codes = src.order_lines(spark, folder), src.service_codes(spark, folder)
-    before = buying.purchases(month_slice(lines, "before", month), codes)
+    # Repeated lines change nothing, so the log is read once for all that follows.
+    before = cut_lineage(buying.purchases(month_slice(lines, "before", month), codes)
+                         .select("customer_id", "order_id", "item").distinct())
     after = buying.purchases(month_slice(lines, "in", month), codes)
     new = after.filter("customer_id is not null").select("customer_id", "item", F.lit(True).alias("bought")).distinct()
     path = out_path or scratch_path(spark, "recommendations")

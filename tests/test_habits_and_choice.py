@@ -49,6 +49,25 @@ def test_recommendations_without_any_purchase(spark):
     assert buying.recommend(none).collect() == []
 
 
+def test_recommendations_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(int(c) if c else None, f"o{o}", f"i{i:02d}") for o, c in enumerate(rng.integers(0, 15, 60))
+            for i in set(rng.integers(0, 23, 4).tolist())]
+    bought = spark.createDataFrame(rows, "customer_id long, order_id string, item string")
+    held = defaultdict(set)
+    for _, order, item in rows:
+        held[item].add(order)
+    want = []
+    for customer in {c for c, _, _ in rows if c}:
+        own = {i for c, _, i in rows if c == customer}
+        score = {b: round(sum(len(held[a] & held[b]) / (len(held[a]) * len(held[b])) ** 0.5 for a in own), 6) for b in held if b not in own}
+        best = sorted((b for b in score if score[b] > 0), key=lambda b: (-score[b], b))[:4]
+        want += [(customer, n, b, score[b]) for n, b in enumerate(best, 1)]
+    monkeypatch.setattr(buying, "CUSTOMER_ROWS", 4)
+    monkeypatch.setattr(buying, "CLOSENESS_CELLS", 40)
+    assert_same_rows(buying.recommend(bought, 4).collect(), want)
+
+
 def test_feature_drift_is_the_largest_gap_of_the_distributions(spark):
     rng = np.random.default_rng(3)
     def table(n, shift):
